@@ -23,6 +23,8 @@ def duckdb_sql_names() -> list[str]:
 PLAN_MODULES = (
     "jobscope.plans.inventory",
     "jobscope.plans.reports",
+    "jobscope.plans.health",
+    "jobscope.plans.usage",
 )
 
 
