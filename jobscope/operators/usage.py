@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from jobscope.functions import schedule_text as st
 from jobscope.operators.jobs import schedule_counts
 
-ENABLED = F.col("enabled") == 1
+
+
+def _enabled():
+    return F.col("enabled") == 1
 
 
 def owner_job_counts(jobs: DataFrame, principals: DataFrame) -> DataFrame:
@@ -16,7 +19,7 @@ def owner_job_counts(jobs: DataFrame, principals: DataFrame) -> DataFrame:
     names = principals.select(F.col("sid").alias("owner_sid"), F.col("name").alias("owner"))
     counts = jobs.groupBy("owner_sid").agg(
         F.count(F.lit(1)).alias("jobs"),
-        F.count_if(ENABLED).alias("enabled_jobs"),
+        F.count_if(_enabled()).alias("enabled_jobs"),
         F.countDistinct("server").alias("servers"),
     )
     return counts.join(names, ["owner_sid"], "left").select("owner_sid", "owner", "jobs", "enabled_jobs", "servers")
@@ -30,7 +33,7 @@ def category_job_counts(jobs: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("jobs"),
-            F.count_if(ENABLED).alias("enabled_jobs"),
+            F.count_if(_enabled()).alias("enabled_jobs"),
             F.countDistinct("server").alias("servers"),
         )
     )
@@ -75,7 +78,7 @@ def unscheduled_enabled_jobs(jobs: DataFrame, links: DataFrame, schedules: DataF
     """Enabled jobs that no existing, enabled schedule will start, with their link count."""
     counts = schedule_counts(links, schedules)
     return (
-        jobs.where(ENABLED)
+        jobs.where(_enabled())
         .join(counts, ["server", "job_id"], "left")
         .where(F.coalesce("enabled_count", F.lit(0)) == 0)
         .select(
@@ -88,16 +91,16 @@ def unscheduled_enabled_jobs(jobs: DataFrame, links: DataFrame, schedules: DataF
 def schedule_type_mix(schedules: DataFrame) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return schedules.groupBy("server", st.frequency().alias("frequency")).agg(
-        F.count(F.lit(1)).alias("schedules"), F.count_if(ENABLED).alias("enabled_schedules")
+        F.count(F.lit(1)).alias("schedules"), F.count_if(_enabled()).alias("enabled_schedules")
     )
 
 
 def weekday_schedule_load(schedules: DataFrame, links: DataFrame, jobs: DataFrame) -> DataFrame:
     """Enabled weekly schedule links of enabled jobs that fire on each weekday, per server."""
-    weekly = schedules.where(ENABLED & (F.col("freq_type") == st.WEEKLY)).select(
+    weekly = schedules.where(_enabled() & (F.col("freq_type") == st.WEEKLY)).select(
         "server", "schedule_id", "freq_interval"
     )
-    enabled_jobs = jobs.where(ENABLED).select("server", "job_id")
+    enabled_jobs = jobs.where(_enabled()).select("server", "job_id")
     days = F.array(
         *[
             F.when(F.col("freq_interval").bitwiseAND(bit) == bit, F.lit(day))

@@ -25,6 +25,7 @@ PLAN_MODULES = (
     "jobscope.plans.reports",
     "jobscope.plans.health",
     "jobscope.plans.usage",
+    "jobscope.plans.runs",
 )
 
 

@@ -81,10 +81,12 @@ def spark_rows(df, digits=9):
 
 
 def assert_same_rows(spark_df, duck_sql, con, digits=9):
-    expected = con.execute(duck_sql).df()
-    assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
+    cursor = con.execute(duck_sql)
+    names = [d[0] for d in cursor.description]
+    expected = cursor.fetchall()
+    assert list(spark_df.columns) == names, (spark_df.columns, names)
     got = Counter(spark_rows(spark_df, digits))
-    want = Counter(rows_of(expected, digits))
+    want = Counter(tuple(norm(v, digits) for v in row) for row in expected)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
