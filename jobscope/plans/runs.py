@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.clock import start_timestamp
 from jobscope.operators import runs as rn
+from jobscope.operators import sequences as sq
 from jobscope.operators.history import distinct_runs, job_outcomes
 from jobscope.sources.catalog import load_catalog
 
@@ -151,3 +152,29 @@ def approx_top_failure_messages(spark: SparkSession, location: str, top: int = 1
         .orderBy(F.col("count_estimate").desc(), "message")
         .limit(top)
     )
+
+
+def failure_streaks(spark: SparkSession, location: str) -> DataFrame:
+    """Per job, the longest run of consecutive failed executions."""
+    return sq.failure_streaks(_history(spark, location))
+
+
+def current_failure_streak(spark: SparkSession, location: str) -> DataFrame:
+    """Jobs failing right now, with how many of their latest runs failed in a row."""
+    cat = load_catalog(spark, location)
+    return sq.current_failure_streak(cat.job_history, cat.jobs)
+
+
+def job_run_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Each job outcome row with the step rows of the same execution."""
+    return sq.job_run_sessions(_history(spark, location))
+
+
+def concurrent_runs_peak(spark: SparkSession, location: str) -> DataFrame:
+    """Per server, the most job runs in progress at once and when that first happened."""
+    return sq.concurrent_runs_peak(_history(spark, location))
+
+
+def server_busy_hours(spark: SparkSession, location: str) -> DataFrame:
+    """Per server and clock hour, seconds of job execution inside that hour."""
+    return sq.server_busy_hours(_history(spark, location))
