@@ -26,6 +26,7 @@ PLAN_MODULES = (
     "jobscope.plans.health",
     "jobscope.plans.usage",
     "jobscope.plans.runs",
+    "jobscope.plans.storage",
 )
 
 

@@ -1,9 +1,10 @@
 """Writing and reading back partitioned tables.
 
 Reports and derived history are stored as Parquet tables partitioned by server
-(and, for history, by run month). Each server's rows are gathered into one task
-before writing, so a fleet of thousands of servers gives one file per partition
-folder rather than one per task and folder.
+(and, for history, by run month). Rows are rebalanced on the partition columns
+before writing: adaptive execution gathers each partition's rows into few tasks
+(few files per folder) and splits a partition that is too large for one task,
+so a busy server does not become one huge writer.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def write_table(
     partition overwrite), which makes a rerun with the same input idempotent.
     """
     mode = {"all": "static", "partitions": "dynamic"}[replace]
-    writer = df.repartition(*partition_by) if partition_by else df
+    writer = df.hint("rebalance", *partition_by) if partition_by else df
     (
         writer.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
