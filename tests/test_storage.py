@@ -41,7 +41,7 @@ def test_empty_text_and_null_survive_a_round_trip(spark, tmp_path):
     )
     write_table(df, path, ("server",))
     back = read_table_back(spark, path, df.schema)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
 
 
 def test_partition_rewrite_is_idempotent_and_leaves_other_partitions(spark, sf001, tmp_path):
