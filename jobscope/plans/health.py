@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import history as hist
 from jobscope.operators import integrity as ig
+from jobscope.operators import stepgraph as sg
 from jobscope.session import stable_dir
 from jobscope.sources.catalog import load_catalog
 from jobscope.sources.sinks import write_table
@@ -109,3 +110,14 @@ def operator_load(spark: SparkSession, location: str) -> DataFrame:
             F.coalesce("emails", F.lit(0)).alias("emails"),
         )
     )
+
+
+def unreachable_steps(spark: SparkSession, location: str) -> DataFrame:
+    """Steps that no success or failure path from the job's start step reaches."""
+    cat = load_catalog(spark, location)
+    return sg.unreachable_steps(cat.jobs, cat.job_steps)
+
+
+def step_flow_cycles(spark: SparkSession, location: str) -> DataFrame:
+    """Jobs whose step branches form a loop."""
+    return sg.step_flow_cycles(load_catalog(spark, location).job_steps)
