@@ -179,3 +179,60 @@ def job_definition_drift(jobs: DataFrame, steps: DataFrame) -> DataFrame:
             (F.col("_top") / F.col("_total")).alias("most_common_share"),
         )
     )
+
+
+# Tokens of step code: maximal runs of letters, digits and underscores.
+TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+"
+
+
+def command_tokens(steps: DataFrame) -> DataFrame:
+    """Distinct non-null commands with their lower-cased token sets: ``cid, command, tokens, n``."""
+    commands = steps.where(F.col("command").isNotNull()).select("command").distinct()
+    tokens = F.array_distinct(F.regexp_extract_all(F.lower("command"), F.lit(TOKEN_PATTERN), 0))
+    return commands.select(
+        F.sha2("command", 256).alias("cid"), "command", tokens.alias("tokens")
+    ).withColumn("n", F.size("tokens")).where(F.col("n") > 0)
+
+
+def similar_commands(steps: DataFrame, threshold_tenths: int = 9) -> DataFrame:
+    """Pairs of distinct commands whose token sets have Jaccard similarity >= threshold.
+
+    Exact set-similarity join with prefix filtering: tokens are ranked from
+    rarest to most common; two sets with similarity >= t must share a token
+    among the first ``n - ceil(t * n) + 1`` tokens of each. Candidates come from
+    joining those short prefixes on the token, are pruned by size, and every
+    candidate is verified with exact set sizes. No pair is missed.
+    """
+    t = threshold_tenths
+    docs = command_tokens(steps)
+    exploded = docs.select("cid", "n", F.explode("tokens").alias("token"))
+    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    ranked = exploded.join(freq, ["token"], "inner").groupBy("cid", "n").agg(
+        F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_ordered")
+    )
+    keep = F.col("n") - F.floor((F.col("n") * t + 9) / 10) + 1
+    prefixes = ranked.select(
+        "cid", "n", F.explode(F.slice("_ordered", 1, keep.cast("int"))).alias("_p")
+    ).select("cid", "n", F.col("_p.token").alias("token"))
+    left = prefixes.select(F.col("cid").alias("cid_a"), F.col("n").alias("n_a"), "token")
+    right = prefixes.select(F.col("cid").alias("cid_b"), F.col("n").alias("n_b"), "token")
+    candidates = (
+        left.join(right, ["token"], "inner")
+        .where(F.col("cid_a") != F.col("cid_b"))
+        .where(F.least("n_a", "n_b") * 10 >= F.greatest("n_a", "n_b") * t)
+        .select("cid_a", "cid_b")
+        .distinct()
+    )
+    a = docs.select(F.col("cid").alias("cid_a"), F.col("command").alias("command_a"), F.col("tokens").alias("ta"))
+    b = docs.select(F.col("cid").alias("cid_b"), F.col("command").alias("command_b"), F.col("tokens").alias("tb"))
+    inter = F.size(F.array_intersect("ta", "tb"))
+    union = F.size("ta") + F.size("tb") - inter
+    return (
+        candidates.join(a, ["cid_a"], "inner")
+        .join(b, ["cid_b"], "inner")
+        .where(F.col("command_a") < F.col("command_b"))
+        .withColumn("_inter", inter)
+        .withColumn("_union", union)
+        .where(F.col("_inter") * 10 >= F.col("_union") * t)
+        .select("command_a", "command_b", (F.col("_inter") / F.col("_union")).alias("jaccard"))
+    )

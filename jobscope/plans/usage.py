@@ -65,3 +65,8 @@ def job_definition_drift(spark: SparkSession, location: str) -> DataFrame:
     """Job names on several servers whose step definitions differ between servers."""
     cat = load_catalog(spark, location)
     return us.job_definition_drift(cat.jobs, cat.job_steps)
+
+
+def similar_step_commands(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of nearly identical step commands (token Jaccard at least 0.9) across the fleet."""
+    return us.similar_commands(load_catalog(spark, location).job_steps)
