@@ -27,6 +27,7 @@ PLAN_MODULES = (
     "jobscope.plans.usage",
     "jobscope.plans.runs",
     "jobscope.plans.storage",
+    "jobscope.plans.insights",
     "jobscope.streaming.history",
 )
 
