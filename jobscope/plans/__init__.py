@@ -28,6 +28,7 @@ PLAN_MODULES = (
     "jobscope.plans.runs",
     "jobscope.plans.storage",
     "jobscope.plans.insights",
+    "jobscope.plans.fleet",
     "jobscope.streaming.history",
 )
 
