@@ -155,8 +155,8 @@ def step_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
     )
 
 
-def schedule_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
-    """Each job's schedules in English, ordered by server, job, frequency code and name.
+def schedule_report_rows(cat: Catalog, details: bool = False) -> DataFrame:
+    """Each job's schedules in English, unordered, with the numeric ``frequency_code``.
 
     Only jobs whose category exists are listed. An unscheduled job, or a link to
     a missing schedule, gives one row with empty schedule columns.
@@ -173,13 +173,20 @@ def schedule_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
             F.col("category_name").alias("job_category"),
             F.col("description").alias("job_description"),
         ]
-    out = [
+    return rows.select(
         "server",
         F.col("name").alias("job_name"),
         *extra,
         *sc.schedule_columns(),
-    ]
-    return rows.orderBy("server", "name", "freq_type", "schedule_name_raw").select(*out)
+        F.col("freq_type").alias("frequency_code"),
+        F.col("schedule_name_raw").alias("_name_raw"),
+    )
+
+
+def schedule_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
+    """The schedule listing ordered by server, job, frequency code and schedule name."""
+    rows = schedule_report_rows(cat, details)
+    return rows.orderBy("server", "job_name", "frequency_code", "_name_raw").drop("frequency_code", "_name_raw")
 
 
 def _stored(spark: SparkSession, report: DataFrame, name: str, schema: StructType) -> DataFrame:
@@ -205,13 +212,17 @@ def step_report(spark: SparkSession, location: str) -> DataFrame:
 def schedule_report(spark: SparkSession, location: str) -> DataFrame:
     """Schedule listing: stored as a table partitioned by server; returned in report order.
 
-    The order uses the numeric frequency code, which is not a column of the
-    stored table, so the ordered frame is returned from the plan itself.
+    The order uses the numeric frequency code, which is not a report column, so
+    the stored table keeps it as ``frequency_code``; the returned rows are read
+    back from the table, sorted with it and shown without it.
     """
-    report = schedule_report_frame(load_catalog(spark, location))
-    path = stable_dir(spark, "reports/schedule_report")
-    write_table(report, path, ("server",), replace="all")
-    return report
+    rows = schedule_report_rows(load_catalog(spark, location)).drop("_name_raw")
+    schema = StructType([*SCHEDULE_REPORT_SCHEMA.fields, StructField("frequency_code", _I, True)])
+    return (
+        _stored(spark, rows, "schedule_report", schema)
+        .orderBy("server", "job_name", "frequency_code", "schedule_name")
+        .drop("frequency_code")
+    )
 
 
 def step_report_details(spark: SparkSession, location: str) -> DataFrame:
