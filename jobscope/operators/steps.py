@@ -22,13 +22,16 @@ def with_proxy(steps: DataFrame, proxies: DataFrame) -> DataFrame:
     return steps.join(names, ["server", "proxy_id"], "left")
 
 
-def with_branch_targets(steps: DataFrame) -> DataFrame:
+def with_branch_targets(steps: DataFrame, catalog_steps: DataFrame | None = None) -> DataFrame:
     """Names of the success and failure jump targets within the same job.
 
-    Two left self-joins on ``(server, job_id, target id)``; a target id that
-    names no step of the job leaves the name NULL.
+    Two left joins to the step table on ``(server, job_id, target id)``; a
+    target id that names no step of the job leaves the name NULL. The targets
+    come from ``catalog_steps`` (default ``steps``), so a report whose step rows
+    already carry job and proxy columns looks its targets up in the plain step
+    table instead of joining those again.
     """
-    names = steps.select(
+    names = (steps if catalog_steps is None else catalog_steps).select(
         "server",
         "job_id",
         F.col("step_id").alias("_target_id"),

@@ -126,7 +126,7 @@ def step_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
     job_cols = ("name", "enabled", "owner_sid", "category_id", "description") if details else ("name",)
     steps = stp.with_job(cat.job_steps, cat.jobs, job_cols)
     steps = stp.with_proxy(steps, cat.proxies)
-    steps = stp.with_branch_targets(steps)
+    steps = stp.with_branch_targets(steps, cat.job_steps)
     steps = hist.with_step_last_run(steps, cat.job_history)
     extra_job, extra_run = [], []
     if details:
