@@ -60,6 +60,24 @@ def unknown_job_owners(jobs: DataFrame, principals: DataFrame) -> DataFrame:
     )
 
 
+def disabled_owner_jobs(jobs: DataFrame, principals: DataFrame) -> DataFrame:
+    """Enabled jobs whose owner is a disabled principal, with the owner's name.
+
+    Such jobs fail once the disabled login is removed, so they are listed for
+    a change of owner before that happens.
+    """
+    disabled = (
+        principals.where(F.col("is_disabled") == 1)
+        .select(F.col("sid").alias("owner_sid"), F.col("name").alias("owner_name"))
+        .distinct()
+    )
+    return (
+        jobs.where(F.col("enabled") == 1)
+        .join(disabled, ["owner_sid"], "inner")
+        .select("server", "job_id", F.col("name").alias("job_name"), "owner_sid", "owner_name")
+    )
+
+
 def notification_gaps(jobs: DataFrame, operators: DataFrame) -> DataFrame:
     """Jobs that ask for e-mail but whose operator cannot receive it, with the first reason."""
     ops = operators.select(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions import schedule_text as st
+from jobscope.functions.clock import hms_text, ymd_text
 from jobscope.operators.jobs import schedule_counts
 
 
-
 def _enabled():
     return F.col("enabled") == 1
 
@@ -88,6 +88,39 @@ def unscheduled_enabled_jobs(jobs: DataFrame, links: DataFrame, schedules: DataF
     )
 
 
+def next_scheduled_runs(jobs: DataFrame, links: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Each enabled job's earliest planned next run over its links to enabled, existing schedules.
+
+    A link plans a run when its next run date is above 0 and its time is known.
+    Jobs with no planned run keep one row with NULL date, time and text and
+    ``planned_links`` 0. ``next_run_at`` is ``yyyy/MM/dd HH:mm:ss``.
+    """
+    live = schedules.where(_enabled()).select("server", "schedule_id")
+    planned = (
+        links.where((F.col("next_run_date") > 0) & F.col("next_run_time").isNotNull())
+        .join(live, ["server", "schedule_id"], "left_semi")
+        .groupBy("server", "job_id")
+        .agg(
+            F.min(F.struct("next_run_date", "next_run_time")).alias("_next"),
+            F.count(F.lit(1)).alias("planned_links"),
+        )
+    )
+    date, time = F.col("_next.next_run_date"), F.col("_next.next_run_time")
+    return (
+        jobs.where(_enabled())
+        .join(planned, ["server", "job_id"], "left")
+        .select(
+            "server",
+            "job_id",
+            F.col("name").alias("job_name"),
+            date.alias("next_run_date"),
+            time.alias("next_run_time"),
+            F.concat(ymd_text(date), F.lit(" "), hms_text(time)).alias("next_run_at"),
+            F.coalesce("planned_links", F.lit(0)).alias("planned_links"),
+        )
+    )
+
+
 def schedule_type_mix(schedules: DataFrame) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return schedules.groupBy("server", st.frequency().alias("frequency")).agg(

@@ -36,6 +36,12 @@ def unknown_job_owners(spark: SparkSession, location: str) -> DataFrame:
     return ig.unknown_job_owners(cat.jobs, cat.principals)
 
 
+def disabled_owner_jobs(spark: SparkSession, location: str) -> DataFrame:
+    """Enabled jobs owned by a disabled principal, to hand over before the login is dropped."""
+    cat = load_catalog(spark, location)
+    return ig.disabled_owner_jobs(cat.jobs, cat.principals)
+
+
 def notification_gaps(spark: SparkSession, location: str) -> DataFrame:
     """Jobs that ask for e-mail but whose operator cannot receive it."""
     cat = load_catalog(spark, location)

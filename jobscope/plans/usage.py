@@ -45,6 +45,12 @@ def unscheduled_enabled_jobs(spark: SparkSession, location: str) -> DataFrame:
     return us.unscheduled_enabled_jobs(cat.jobs, cat.job_schedules, cat.schedules)
 
 
+def next_scheduled_runs(spark: SparkSession, location: str) -> DataFrame:
+    """When each enabled job runs next, from its links to enabled schedules."""
+    cat = load_catalog(spark, location)
+    return us.next_scheduled_runs(cat.jobs, cat.job_schedules, cat.schedules)
+
+
 def schedule_type_mix(spark: SparkSession, location: str) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return us.schedule_type_mix(load_catalog(spark, location).schedules)

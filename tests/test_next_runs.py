@@ -1,0 +1,74 @@
+"""Next planned run per enabled job: earliest date, then earliest time, over live links only."""
+
+from jobscope.operators import integrity as ig
+from jobscope.operators import usage as us
+from jobscope.sources.schemas import SCHEMAS
+
+
+def frame(spark, table, rows):
+    schema = SCHEMAS[table]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_earliest_live_link_wins(spark):
+    # A made-up catalog on one server.
+    jobs = frame(
+        spark,
+        "jobs",
+        [
+            {"server": "s1", "job_id": "a", "name": "a", "enabled": 1},
+            {"server": "s1", "job_id": "b", "name": "b", "enabled": 1},
+            {"server": "s1", "job_id": "c", "name": "c", "enabled": 0},
+        ],
+    )
+    schedules = frame(
+        spark,
+        "schedules",
+        [
+            {"server": "s1", "schedule_id": 1, "enabled": 1},
+            {"server": "s1", "schedule_id": 2, "enabled": 1},
+            {"server": "s1", "schedule_id": 3, "enabled": 0},
+        ],
+    )
+    links = frame(
+        spark,
+        "job_schedules",
+        [
+            # Same day: the earlier time wins, not the smaller schedule id.
+            {"server": "s1", "job_id": "a", "schedule_id": 1, "next_run_date": 20260110, "next_run_time": 93000},
+            {"server": "s1", "job_id": "a", "schedule_id": 2, "next_run_date": 20260110, "next_run_time": 5},
+            # A disabled schedule, a missing schedule and a date of 0 plan nothing.
+            {"server": "s1", "job_id": "a", "schedule_id": 3, "next_run_date": 20250101, "next_run_time": 0},
+            {"server": "s1", "job_id": "a", "schedule_id": 9, "next_run_date": 20250101, "next_run_time": 0},
+            {"server": "s1", "job_id": "b", "schedule_id": 1, "next_run_date": 0, "next_run_time": 0},
+            # A disabled job is not listed at all.
+            {"server": "s1", "job_id": "c", "schedule_id": 1, "next_run_date": 20240101, "next_run_time": 0},
+        ],
+    )
+    rows = {r.job_id: r for r in us.next_scheduled_runs(jobs, links, schedules).collect()}
+    assert set(rows) == {"a", "b"}
+    assert (rows["a"].next_run_date, rows["a"].next_run_time) == (20260110, 5)
+    assert rows["a"].next_run_at == "2026/01/10 00:00:05"
+    assert rows["a"].planned_links == 2
+    assert (rows["b"].next_run_date, rows["b"].next_run_at, rows["b"].planned_links) == (None, None, 0)
+
+
+def test_disabled_owner_jobs(spark):
+    # Made-up accounts and jobs.
+    principals = frame(
+        spark,
+        "principals",
+        [{"sid": "x1", "name": "old_login", "is_disabled": 1}, {"sid": "x2", "name": "svc", "is_disabled": 0}],
+    )
+    jobs = frame(
+        spark,
+        "jobs",
+        [
+            {"server": "s1", "job_id": "a", "name": "a", "enabled": 1, "owner_sid": "x1"},
+            {"server": "s1", "job_id": "b", "name": "b", "enabled": 0, "owner_sid": "x1"},
+            {"server": "s1", "job_id": "c", "name": "c", "enabled": 1, "owner_sid": "x2"},
+            {"server": "s1", "job_id": "d", "name": "d", "enabled": 1, "owner_sid": None},
+        ],
+    )
+    rows = ig.disabled_owner_jobs(jobs, principals).collect()
+    assert [(r.job_id, r.owner_name) for r in rows] == [("a", "old_login")]
