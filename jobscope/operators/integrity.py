@@ -8,9 +8,11 @@ cannot make one task hold all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.functions.labels import NOTIFY_LEVELS, code_label
+
 GO_TO_STEP = 4
 
 
@@ -78,6 +80,29 @@ def disabled_owner_jobs(jobs: DataFrame, principals: DataFrame) -> DataFrame:
     )
 
 
+def _reports_failure(level: str) -> Column:
+    return F.coalesce(F.col(level).isin(2, 3), F.lit(False))
+
+
+def silent_failure_jobs(jobs: DataFrame) -> DataFrame:
+    """Enabled jobs whose failures neither e-mail nor the event log reports.
+
+    A notification level reports failures when it is 2 (on failure) or 3 (on
+    completion); any other level, NULL included, stays silent on failure.
+    """
+    return jobs.where(
+        (F.col("enabled") == 1)
+        & ~_reports_failure("notify_level_email")
+        & ~_reports_failure("notify_level_eventlog")
+    ).select(
+        "server",
+        "job_id",
+        F.col("name").alias("job_name"),
+        code_label("notify_level_email", NOTIFY_LEVELS).alias("email_notify_level"),
+        code_label("notify_level_eventlog", NOTIFY_LEVELS).alias("eventlog_notify_level"),
+    )
+
+
 def notification_gaps(jobs: DataFrame, operators: DataFrame) -> DataFrame:
     """Jobs that ask for e-mail but whose operator cannot receive it, with the first reason."""
     ops = operators.select(

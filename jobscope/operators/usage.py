@@ -121,6 +121,22 @@ def next_scheduled_runs(jobs: DataFrame, links: DataFrame, schedules: DataFrame)
     )
 
 
+# The folder of a file path: everything before its last backslash or slash.
+FOLDER_PATTERN = r"^(.*)[\\/][^\\/]*$"
+
+
+def step_output_files(steps: DataFrame) -> DataFrame:
+    """Steps that write an output file, per server and folder of the file.
+
+    The folder is the path before its last ``\\`` or ``/`` ('' for a bare file
+    name). Blank names are not files. ``jobs`` counts distinct jobs.
+    """
+    named = steps.where(F.length(F.trim("output_file_name")) > 0)
+    return named.groupBy(
+        "server", F.regexp_extract("output_file_name", FOLDER_PATTERN, 1).alias("folder")
+    ).agg(F.count(F.lit(1)).alias("steps"), F.countDistinct("job_id").alias("jobs"))
+
+
 def schedule_type_mix(schedules: DataFrame) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return schedules.groupBy("server", st.frequency().alias("frequency")).agg(

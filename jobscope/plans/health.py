@@ -42,6 +42,11 @@ def disabled_owner_jobs(spark: SparkSession, location: str) -> DataFrame:
     return ig.disabled_owner_jobs(cat.jobs, cat.principals)
 
 
+def silent_failure_jobs(spark: SparkSession, location: str) -> DataFrame:
+    """Enabled jobs whose failures neither e-mail nor the event log reports."""
+    return ig.silent_failure_jobs(load_catalog(spark, location).jobs)
+
+
 def notification_gaps(spark: SparkSession, location: str) -> DataFrame:
     """Jobs that ask for e-mail but whose operator cannot receive it."""
     cat = load_catalog(spark, location)

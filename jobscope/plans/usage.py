@@ -51,6 +51,11 @@ def next_scheduled_runs(spark: SparkSession, location: str) -> DataFrame:
     return us.next_scheduled_runs(cat.jobs, cat.job_schedules, cat.schedules)
 
 
+def step_output_files(spark: SparkSession, location: str) -> DataFrame:
+    """Steps writing an output file, per server and folder, to find logs on disks being retired."""
+    return us.step_output_files(load_catalog(spark, location).job_steps)
+
+
 def schedule_type_mix(spark: SparkSession, location: str) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return us.schedule_type_mix(load_catalog(spark, location).schedules)

@@ -1,4 +1,4 @@
-"""Next planned run per enabled job: earliest date, then earliest time, over live links only."""
+"""Catalog checks on made-up rows: next planned runs, disabled owners, output folders, silent failures."""
 
 from jobscope.operators import integrity as ig
 from jobscope.operators import usage as us
@@ -72,3 +72,42 @@ def test_disabled_owner_jobs(spark):
     )
     rows = ig.disabled_owner_jobs(jobs, principals).collect()
     assert [(r.job_id, r.owner_name) for r in rows] == [("a", "old_login")]
+
+
+def test_output_file_folders(spark):
+    # Made-up step rows with Windows, POSIX, bare and blank output file names.
+    def row(job, step, path):
+        return {"server": "s1", "job_id": job, "step_id": step, "output_file_name": path}
+
+    steps = frame(
+        spark,
+        "job_steps",
+        [
+            row("a", 1, "L:\\logs\\a1.txt"),
+            row("a", 2, "L:\\logs\\a2.txt"),
+            row("b", 1, "L:\\logs\\b1.txt"),
+            row("b", 2, "/var/log/agent/b2.log"),
+            row("c", 1, "c1.txt"),
+            row("c", 2, "   "),
+            row("c", 3, None),
+        ],
+    )
+    got = {(r.folder, r.steps, r.jobs) for r in us.step_output_files(steps).collect()}
+    assert got == {("L:\\logs", 3, 2), ("/var/log/agent", 1, 1), ("", 1, 1)}
+
+
+def test_silent_failure_jobs(spark):
+    # Made-up jobs covering each notification level, NULL included.
+    def job(job_id, email, eventlog, enabled=1):
+        return {
+            "server": "s1", "job_id": job_id, "name": job_id, "enabled": enabled,
+            "notify_level_email": email, "notify_level_eventlog": eventlog,
+        }
+
+    jobs = frame(
+        spark,
+        "jobs",
+        [job("quiet", 0, 0), job("success_only", 1, None), job("mail", 2, 0), job("log", 0, 3), job("off", 0, 0, 0)],
+    )
+    got = {(r.job_id, r.email_notify_level, r.eventlog_notify_level) for r in ig.silent_failure_jobs(jobs).collect()}
+    assert got == {("quiet", "", ""), ("success_only", "On Success", None)}
