@@ -13,6 +13,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,20 +127,28 @@ def log_loss(scored: DataFrame, p: str = "failure_probability") -> DataFrame:
 def failure_risk(history: DataFrame, jobs: DataFrame, steps: DataFrame, holdout_days: int = 14):
     """Train on all but the last ``holdout_days`` days, check on them, score every enabled job.
 
-    Returns ``(scores, evaluation)``. Scores use each job's features as of the
-    day after the last history day and the hour of its latest run.
+    Returns ``(scores, evaluation)``: scores as a DataFrame, and the held-out
+    ``log_loss``, ``base_rate`` and ``rows`` with the ``train_base_rate`` as a
+    dict. Scores use each job's features as of the day after the last history
+    day and the hour of its latest run.
+
+    The training rows are read several times (last day, fit, held-out check),
+    so they are kept in executor memory and disk while the model is built and
+    released before returning; a lost block is recomputed from its lineage.
     """
-    rows = risk_training_rows(history, steps)
-    last_day = rows.agg(F.max("day")).first()[0]
-    if last_day is None:
-        raise ValueError("history has no dated outcome runs")
-    train = rows.where(F.col("day") <= last_day - holdout_days)
-    test = rows.where(F.col("day") > last_day - holdout_days)
-    fit_on = train if train.limit(1).count() else rows
-    model = fit_failure_model(fit_on)
-    held = log_loss(probability_of_failure(model.transform(test)))
-    base = fit_on.agg(F.avg("label")).first()[0] or 0.0
-    evaluation = held.withColumn("train_base_rate", F.lit(base))
+    rows = risk_training_rows(history, steps).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        last_day = rows.agg(F.max("day")).first()[0]
+        if last_day is None:
+            raise ValueError("history has no dated outcome runs")
+        train = rows.where(F.col("day") <= last_day - holdout_days)
+        test = rows.where(F.col("day") > last_day - holdout_days)
+        fit_on = train if train.limit(1).count() else rows
+        model = fit_failure_model(fit_on)
+        evaluation = log_loss(probability_of_failure(model.transform(test))).first().asDict()
+        evaluation["train_base_rate"] = fit_on.agg(F.avg("label")).first()[0] or 0.0
+    finally:
+        rows.unpersist()
 
     runs = dated_outcomes(history)
     daily = runs.groupBy(*JOB, "day").agg(

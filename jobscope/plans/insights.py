@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators import messages, models
 from jobscope.sources.catalog import load_catalog
@@ -20,16 +23,10 @@ def failure_risk_model(spark: SparkSession, location: str) -> DataFrame:
     see while training; the held-out log loss and the loss of always predicting
     the training failure rate are attached to every row.
     """
-    from pyspark.sql import functions as F
-
     cat = load_catalog(spark, location)
-    scores, evaluation = models.failure_risk(cat.job_history, cat.jobs, cat.job_steps)
-    ev = evaluation.first()
-    base = ev["train_base_rate"]
+    scores, ev = models.failure_risk(cat.job_history, cat.jobs, cat.job_steps)
     eps = 1e-12
-    p = min(max(base, eps), 1 - eps)
-    import math
-
+    p = min(max(ev["train_base_rate"], eps), 1 - eps)
     rate = ev["base_rate"] or 0.0
     constant_loss = -(rate * math.log(p) + (1 - rate) * math.log(1 - p))
     return scores.withColumn("holdout_log_loss", F.lit(ev["log_loss"])).withColumn(
