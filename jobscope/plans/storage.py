@@ -109,12 +109,27 @@ def write_history_by_month(history: DataFrame, path: str) -> None:
 
 
 def history_partitioned_write(spark: SparkSession, location: str) -> DataFrame:
-    """Store de-duplicated history by server and run month; summarise what each partition holds."""
+    """Store de-duplicated history by server and run month; summarise the partitions written.
+
+    The table may hold partitions of earlier runs over other inputs, which this
+    run leaves in place; the summary reads back only the ``(server, run_month)``
+    partitions present in this input (a small set, so the stored side is pruned
+    to those folders).
+    """
+    history = load_catalog(spark, location).job_history
     path = stable_dir(spark, "tables/history_by_month")
-    write_history_by_month(load_catalog(spark, location).job_history, path)
+    write_history_by_month(history, path)
     schema = extended(SCHEMAS["job_history"], ("run_month", IntegerType()))
     stored = read_table_back(spark, path, schema)
-    return stored.groupBy("server", "run_month").agg(
+    touched = with_run_month(history).select(
+        F.col("server").alias("_server"), F.col("run_month").alias("_run_month")
+    ).distinct()
+    written = stored.join(
+        touched,
+        F.col("server").eqNullSafe(F.col("_server")) & F.col("run_month").eqNullSafe(F.col("_run_month")),
+        "left_semi",
+    )
+    return written.groupBy("server", "run_month").agg(
         F.count(F.lit(1)).alias("rows"), F.max("instance_id").alias("max_instance_id")
     )
 

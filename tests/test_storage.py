@@ -70,3 +70,19 @@ def test_declared_schemas_cover_every_table():
         "jobs", "job_steps", "job_history", "schedules", "job_schedules",
         "categories", "operators", "proxies", "principals",
     }
+
+
+def test_partition_summary_covers_only_this_input(spark, sf001, tmp_path):
+    # A made-up history of one server that the regular tables do not have.
+    rows = [
+        {"server": "elsewhere", "instance_id": i, "job_id": "j", "step_id": 0, "run_date": 20250105, "run_time": 0}
+        for i in (1, 2, 2)
+    ]
+    schema = SCHEMAS["job_history"]
+    other = tmp_path / "other"
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).write.parquet(
+        str(other / "job_history.parquet")
+    )
+    storage.history_partitioned_write(spark, sf001).count()
+    got = storage.history_partitioned_write(spark, str(other)).collect()
+    assert [(r.server, r.run_month, r.rows, r.max_instance_id) for r in got] == [("elsewhere", 202501, 2, 2)]
