@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -21,16 +23,61 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+# Above this many partition values in one batch, the stored read is limited by
+# a set of values and one overall key range instead of one range per value.
+MAX_PRUNED_VALUES = 256
+
+
+def stored_slice(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> Column:
+    """A filter keeping the stored rows that could share a key with ``rows``.
+
+    It names the batch's partition values, so the scan lists only those
+    folders, and bounds the first other key column (for history, the
+    ever-growing ``instance_id``) by the batch's range, which Parquet min/max
+    statistics use to skip row groups. The batch is reduced to one row per
+    partition value before it reaches the driver.
+    """
+    rest = [k for k in keys if k not in partition_by]
+    ranged = rest[0] if rest else None
+    aggs = [F.min(ranged).alias("_lo"), F.max(ranged).alias("_hi")] if ranged else [F.count(F.lit(1)).alias("_n")]
+    bounds = rows.groupBy(*partition_by).agg(*aggs).collect()
+    if not bounds:
+        return F.lit(False)
+
+    def in_range(lo, hi) -> Column:
+        if ranged is None or lo is None:
+            return F.lit(True)
+        return F.col(ranged).between(F.lit(lo), F.lit(hi))
+
+    if len(bounds) > MAX_PRUNED_VALUES:
+        values = [tuple(b[c] for c in partition_by) for b in bounds]
+        lows = [b["_lo"] for b in bounds if ranged and b["_lo"] is not None]
+        highs = [b["_hi"] for b in bounds if ranged and b["_hi"] is not None]
+        named = F.struct(*[F.col(c) for c in partition_by]).isin([F.struct(*map(F.lit, v)) for v in values])
+        return named & (in_range(min(lows), max(highs)) if lows else F.lit(True))
+    predicate = F.lit(False)
+    for b in bounds:
+        same = F.lit(True)
+        for c in partition_by:
+            same = same & F.col(c).eqNullSafe(F.lit(b[c]))
+        predicate = predicate | (same & in_range(b["_lo"] if ranged else None, b["_hi"] if ranged else None))
+    return predicate
+
+
 def append_new_keys(
     batch: DataFrame, path: str, schema: StructType, keys: Sequence[str], partition_by: Sequence[str]
 ) -> None:
     """Append the batch rows whose key is not stored yet (copies within the batch dropped).
 
     Replaying a batch appends nothing the first attempt already committed. The
-    stored keys are read with partition pruning on the partition columns.
+    stored keys are read only for the batch's partition values and key range
+    (``stored_slice``), so a batch costs what it touches, not the whole table.
     """
     spark = batch.sparkSession
-    rows = batch.select(*schema.fieldNames()).dropDuplicates(list(keys))
-    stored = read_stored(spark, path, schema).select(*keys)
-    fresh = rows.join(stored, list(keys), "left_anti")
-    fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows = batch.select(*schema.fieldNames()).dropDuplicates(list(keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = read_stored(spark, path, schema).where(stored_slice(rows, keys, partition_by)).select(*keys)
+        fresh = rows.join(stored, list(keys), "left_anti")
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    finally:
+        rows.unpersist()
