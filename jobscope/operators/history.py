@@ -30,8 +30,10 @@ def step_outcomes(history: DataFrame) -> DataFrame:
 def distinct_runs(history: DataFrame) -> DataFrame:
     """One row per ``(server, instance_id)``; repeated deliveries are exact copies.
 
-    The key includes ``job_id`` (equal in copies), so a later grouping by job
-    reuses this shuffle's partitioning when it can.
+    The key also names ``job_id`` (equal in copies) so the job survives the
+    de-duplication. Rows are spread by ``instance_id`` as well, so a busy job's
+    runs land in many tasks; a later grouping by job shuffles only the partial
+    aggregates of each task, not the runs.
     """
     return history.dropDuplicates(["server", "job_id", "instance_id"])
 
