@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -13,7 +14,7 @@ from jobscope.operators.history import latest_job_runs, latest_runs
 from jobscope.session import stable_dir
 from jobscope.sources.catalog import load_catalog
 from jobscope.sources.schemas import SCHEMAS
-from jobscope.streaming.sinks import append_new_keys, ensure_table, read_stored
+from jobscope.streaming.sinks import append_new_keys, ensure_table, read_stored, stored_slice
 
 HISTORY = SCHEMAS["job_history"]
 RUN_KEY = ["server", "instance_id"]
@@ -33,9 +34,21 @@ def history_source(location: str) -> str:
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process every file available now, one checkpointed micro-batch at a time."""
+    """Process every file available now, one checkpointed micro-batch at a time.
+
+    Handlers read their batch more than once (key ranges, then the rows), so
+    each batch is kept in executor memory and disk while its handler runs.
+    """
+
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(persisted)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -84,6 +97,7 @@ def maintain_latest_runs(spark: SparkSession, source: str, table: str, checkpoin
         mine = latest_job_runs(batch).select(*LATEST.fieldNames())
         stored = (
             read_stored(spark, table, LATEST)
+            .where(stored_slice(mine, ["server"], ["server"]))
             .join(mine.select("server", "job_id").distinct(), ["server", "job_id"], "left_semi")
             .groupBy("server", "job_id")
             .agg(F.max(F.struct("run_date", "run_time")).alias("_best"))
@@ -138,7 +152,7 @@ def count_hourly_failures(
         append_new_keys(tagged, keys_table, FAILURE_KEYS, RUN_KEY, ["server"])
         delta = (
             read_stored(spark, keys_table, FAILURE_KEYS)
-            .where(F.col("batch_id") == batch_id)
+            .where(stored_slice(tagged, ["server"], ["server"]) & (F.col("batch_id") == batch_id))
             .groupBy("server", "hour_start")
             .agg(F.count(F.lit(1)).alias("failures"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
