@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from jobscope.operators import history as hist
 from jobscope.operators import integrity as ig
 from jobscope.operators import stepgraph as sg
 from jobscope.session import stable_dir
 from jobscope.sources.catalog import load_catalog
-from jobscope.sources.sinks import write_table
+from jobscope.sources.sinks import read_table_back, write_table
+
+# Stored violation counts; the schema is given so server names stay text.
+VALIDATION_SCHEMA = StructType(
+    [
+        StructField("server", StringType(), True),
+        StructField("rule", StringType(), True),
+        StructField("violations", LongType(), True),
+    ]
+)
 
 
 def orphan_steps(spark: SparkSession, location: str) -> DataFrame:
@@ -58,7 +68,7 @@ def catalog_validation(spark: SparkSession, location: str) -> DataFrame:
     table = ig.catalog_validation(load_catalog(spark, location))
     path = stable_dir(spark, "quality/catalog_validation")
     write_table(table, path, ("server",), replace="all")
-    return spark.read.parquet(path).select("server", "rule", "violations")
+    return read_table_back(spark, path, VALIDATION_SCHEMA)
 
 
 def fleet_status_summary(spark: SparkSession, location: str) -> DataFrame:
