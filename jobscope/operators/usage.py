@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions import schedule_text as st
@@ -137,6 +137,35 @@ def step_output_files(steps: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("steps"), F.countDistinct("job_id").alias("jobs"))
 
 
+def schedule_active_windows(schedules: DataFrame, links: DataFrame, jobs: DataFrame, as_of: Column) -> DataFrame:
+    """Enabled schedules that cannot fire on ``as_of`` (a ``yyyymmdd`` column) because of their active dates.
+
+    ``window`` is ``ended`` when the active end date is before ``as_of`` and
+    ``not started`` when the start date is after it. ``enabled_jobs`` counts
+    the links from enabled jobs, which silently stop running or wait.
+    """
+    window = (
+        F.when(F.col("active_end_date") < as_of, F.lit("ended"))
+        .when(F.col("active_start_date") > as_of, F.lit("not started"))
+    )
+    idle = schedules.where(_enabled()).withColumn("window", window).where(F.col("window").isNotNull())
+    live = jobs.where(_enabled()).select("server", "job_id").distinct()
+    users = (
+        links.join(live, ["server", "job_id"], "left_semi")
+        .groupBy("server", "schedule_id")
+        .agg(F.count(F.lit(1)).alias("enabled_jobs"))
+    )
+    return idle.join(users, ["server", "schedule_id"], "left").select(
+        "server",
+        "schedule_id",
+        F.col("name").alias("schedule_name"),
+        "active_start_date",
+        "active_end_date",
+        "window",
+        F.coalesce("enabled_jobs", F.lit(0)).cast("bigint").alias("enabled_jobs"),
+    )
+
+
 def schedule_type_mix(schedules: DataFrame) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return schedules.groupBy("server", st.frequency().alias("frequency")).agg(

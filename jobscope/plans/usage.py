@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators import usage as us
 from jobscope.sources.catalog import load_catalog
@@ -56,6 +57,21 @@ def step_output_files(spark: SparkSession, location: str) -> DataFrame:
     return us.step_output_files(load_catalog(spark, location).job_steps)
 
 
+def schedule_active_windows(spark: SparkSession, location: str, as_of: int | None = None) -> DataFrame:
+    """Enabled schedules outside their active dates on ``as_of``.
+
+    ``as_of`` (``yyyymmdd``) defaults to the latest run date in history, the
+    day the tables were collected.
+    """
+    cat = load_catalog(spark, location)
+    if as_of is None:
+        day = cat.job_history.where(F.col("run_date") > 0).agg(F.max("run_date").alias("d")).first()["d"]
+        if day is None:
+            raise ValueError("history has no run dates; pass as_of")
+        as_of = int(day)
+    return us.schedule_active_windows(cat.schedules, cat.job_schedules, cat.jobs, F.lit(as_of))
+
+
 def schedule_type_mix(spark: SparkSession, location: str) -> DataFrame:
     """Schedules and enabled schedules per server and frequency label."""
     return us.schedule_type_mix(load_catalog(spark, location).schedules)

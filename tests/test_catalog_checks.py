@@ -1,5 +1,7 @@
 """Catalog checks on made-up rows: next planned runs, disabled owners, output folders, silent failures."""
 
+from pyspark.sql import functions as F
+
 from jobscope.operators import integrity as ig
 from jobscope.operators import usage as us
 from jobscope.sources.schemas import SCHEMAS
@@ -111,3 +113,45 @@ def test_silent_failure_jobs(spark):
     )
     got = {(r.job_id, r.email_notify_level, r.eventlog_notify_level) for r in ig.silent_failure_jobs(jobs).collect()}
     assert got == {("quiet", "", ""), ("success_only", "On Success", None)}
+
+
+def test_schedules_outside_their_active_dates(spark):
+    # Made-up schedules around an as-of day of 2026-03-31.
+    def sched(schedule_id, start, end, enabled=1):
+        return {
+            "server": "s1", "schedule_id": schedule_id, "name": f"s{schedule_id}", "enabled": enabled,
+            "active_start_date": start, "active_end_date": end,
+        }
+
+    schedules = frame(
+        spark,
+        "schedules",
+        [
+            sched(1, 20250101, 20251231),
+            sched(2, 20260401, 99991231),
+            sched(3, 20250101, 20260331),
+            sched(4, 20250101, 20250102, enabled=0),
+        ],
+    )
+    jobs = frame(
+        spark,
+        "jobs",
+        [
+            {"server": "s1", "job_id": "a", "name": "a", "enabled": 1},
+            {"server": "s1", "job_id": "b", "name": "b", "enabled": 0},
+        ],
+    )
+    links = frame(
+        spark,
+        "job_schedules",
+        [
+            {"server": "s1", "job_id": "a", "schedule_id": 1},
+            {"server": "s1", "job_id": "b", "schedule_id": 1},
+            {"server": "s1", "job_id": "a", "schedule_id": 4},
+        ],
+    )
+    got = {
+        (r.schedule_id, r.window, r.enabled_jobs)
+        for r in us.schedule_active_windows(schedules, links, jobs, F.lit(20260331)).collect()
+    }
+    assert got == {(1, "ended", 1), (2, "not started", 0)}
