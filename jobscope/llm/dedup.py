@@ -5,9 +5,10 @@ Two texts are linked if the sets of their five-word shingles have a similarity
 everything that links connect.
 
 MinHash samples of each set are cut into bands, and texts that agree on a whole
-band are candidates. Each text also folds its samples into a parity bitmap (an odd
-sketch). The bits in which two sketches differ estimate their similarity, most
-precisely where it is high, and sort out candidates before full sets are compared.
+band are candidates. Each text also folds up to 1024 MinHash samples into a parity
+bitmap (an odd sketch). The number of bits in which two sketches differ estimates
+how many samples differ, most precisely where similarity is high, and sorts out
+candidates before full sets are compared.
 
 Large groups stay cheap: equal sets count once; and in each bucket of a band, every
 text is first compared with one pivot, the text that shares most buckets. Only pairs
@@ -16,8 +17,6 @@ that are still in different groups afterwards are compared one by one.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,14 +28,14 @@ SHINGLE = 5
 SIMILARITY = 0.75
 #: A pair at the threshold shares no band with a probability of 5 in a million.
 BANDS, BAND_ROWS = 32, 4
-SKETCH_WORDS = 4
-#: Pairs whose sketches show less than this are out. At a true similarity of 0.75,
-#: the estimate is five standard deviations above it.
-LEAST_ESTIMATE = 0.4
+#: One sample for each value of the leading bits of a shingle's hash.
+BIN_BITS = 10
+SKETCH_WORDS = 16
+#: Pairs whose sketches differ by more standard deviations than this from what the
+#: threshold allows are out.
+DEVIATIONS = 5
 
 SAMPLES = BANDS * BAND_ROWS
-_BITS = 64 * SKETCH_WORDS
-MOST_DIFFERENT = math.ceil(_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - LEAST_ESTIMATE) / _BITS)))
 _PLACES = mixed(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mixed(np.arange(100, 100 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mixed(np.arange(900, 900 + SAMPLES, dtype=np.uint64))
@@ -71,22 +70,28 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _odd_sketch(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """The parity bitmap of the least shingle in each bin, and the number of those."""
+    bins = shingles >> np.uint64(64 - BIN_BITS)
+    least = shingles[np.concatenate([[True], bins[1:] != bins[:-1]])]
+    bits = np.bincount((mixed(least) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64), len(least)
+
+
 def _fingerprint(texts: pa.Array) -> pa.Array:
     """Size, digest, band keys and odd sketch of each text's shingle set."""
     n = len(texts)
     sizes, digests = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
     samples = np.zeros((n, SAMPLES), np.uint64)
+    sketches, folded = np.zeros((n, SKETCH_WORDS), np.uint64), np.zeros(n, np.int64)
     for i, shingles in enumerate(shingle_sets(texts)):
         if len(shingles):
             sizes[i] = len(shingles)
             digests[i] = shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(shingles))
             samples[i] = _samples(shingles)
+            sketches[i], folded[i] = _odd_sketch(shingles)
     rows = mixed(samples + np.arange(SAMPLES, dtype=np.uint64))
     bands = mixed((rows.reshape(n, BANDS, BAND_ROWS) * _PLACES[:BAND_ROWS]).sum(2, dtype=np.uint64))
-    sketch = np.zeros((n, SKETCH_WORDS), np.uint64)
-    bit = rows % np.uint64(_BITS)
-    for k in range(SAMPLES):
-        sketch[np.arange(n), bit[:, k] // np.uint64(64)] ^= np.uint64(1) << (bit[:, k] % np.uint64(64))
 
     def lists(values: np.ndarray) -> pa.Array:
         width = values.shape[1]
@@ -95,7 +100,8 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
         )
 
     return pa.StructArray.from_arrays(
-        [pa.array(sizes), lists(digests), lists(bands), lists(sketch)], ["n_shingles", "digest", "bands", "sketch"]
+        [pa.array(sizes), lists(digests), lists(bands), lists(sketches), pa.array(folded)],
+        ["n_shingles", "digest", "bands", "bits", "folded"],
     )
 
 
@@ -115,13 +121,26 @@ def _sets_link(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def fingerprint(text: Column | str) -> Column:
-    kind = "n_shingles long, digest array<long>, bands array<long>, sketch array<long>"
+    kind = "n_shingles long, digest array<long>, bands array<long>, bits array<long>, folded long"
     return F.arrow_udf(_fingerprint, kind)(text)
 
 
-def _different(a: str, b: str) -> Column:
-    """Number of bits in which two sketches differ."""
-    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_WORDS))
+def may_link(a: str, b: str) -> Column:
+    """Whether two sketches (structs of n_shingles, folded, bits) can belong to linked texts."""
+    bins, width = float(1 << BIN_BITS), 64.0 * SKETCH_WORDS
+    # At the threshold the union has so many shingles, so many bins in use, and so
+    # many samples that are in one set alone.
+    union = (F.col(a)["n_shingles"] + F.col(b)["n_shingles"]) / (1 + SIMILARITY)
+    used = bins * (1 - F.exp(-union / bins))
+    alone = F.greatest(F.col(a)["folded"] + F.col(b)["folded"] - 2 * SIMILARITY * used, F.lit(0.0))
+    # Drawing one sample a bin and folding samples onto each other both add noise.
+    drawn = 4 * SIMILARITY * (1 - SIMILARITY) * used * F.greatest(1 - used / union, F.lit(0.0))
+    folding = F.greatest(width / 4 * F.expm1(4 * alone / width) - alone, F.lit(0.0))
+    most = alone + DEVIATIONS * F.sqrt(drawn + folding) + 1
+    # Higher-order functions keep the generated code of the join small enough to be compiled.
+    apart = F.zip_with(F.col(a)["bits"], F.col(b)["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    different = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+    return different <= width / 2 * (1 - F.exp(-2 * most / width))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -173,8 +192,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = (
         prints.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy("digest", "n_shingles")
-        .agg(F.min(F.struct("id", "bands", "sketch")).alias("first"), F.count("*").alias("copies"))
-        .select("digest", "copies", "first.*")
+        .agg(F.min(F.struct("id", "bands", "bits", "folded")).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "copies", "first.id", "first.bands", F.struct("n_shingles", "first.folded", "first.bits").alias("sketch"))
         .checkpoint()
     )
     members = classes.select("id", F.explode("bands").alias("bucket"))
@@ -186,20 +205,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     pivots = (
         members.join(central, "id").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus_id"))).alias("p"))
     )
-    nearest = (
+    compared = (
         members.join(pivots, "bucket")
         .select(F.col("id").alias("a"), (-F.col("p.minus_id")).alias("b"))
         .where("a != b")
         .distinct()
         .join(sketches.toDF("a", "sketch_a"), "a")
         .join(sketches.toDF("b", "sketch_b"), "b")
-        .select("a", "b", _different("sketch_a", "sketch_b").alias("bits"))
-        .where(F.col("bits") <= MOST_DIFFERENT)
-        .groupBy("a")
-        .agg(F.min(F.struct("bits", "b")).alias("best"))
-        .select("a", "best.b")
+        .where(may_link("sketch_a", "sketch_b"))
+        .select("a", "b")
+        .checkpoint()
     )
-    links = confirmed(nearest, docs).checkpoint()
+    links = confirmed(compared, docs).checkpoint()
     roots = components(links)
 
     apart = (
@@ -214,7 +231,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             right.withColumnRenamed("bucket", "other"),
             (F.col("bucket") == F.col("other"))
             & (F.col("root_a") < F.col("root_b"))
-            & (_different("sketch_a", "sketch_b") <= MOST_DIFFERENT),
+            & may_link("sketch_a", "sketch_b"),
         )
         .select("a", "b")
         .distinct()

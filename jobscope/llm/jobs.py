@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobscope.llm.dedup import near_duplicates
 from jobscope.llm.language import identify_languages, learn_languages
 from jobscope.llm.mixing import plan_mix
+from jobscope.llm.neighbours import nearest
 from jobscope.llm.personal import KINDS, find_personal, learn_spans, listed_spans
 from jobscope.llm.pieces import decode_pieces, encode_pieces
 from jobscope.llm.quality import judge_texts
@@ -75,3 +77,13 @@ def document_mix(spark: SparkSession, location: str) -> DataFrame:
     return plan_mix(read(spark, location, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "positions"
     )
+
+
+def document_groups(spark: SparkSession, location: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    return near_duplicates(read(spark, location, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest(read(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
