@@ -5,7 +5,9 @@ bytes that is frequent enough is a state, and a context that never saw the next
 byte fails over to its next shorter context at a cost. One pass over a text
 carries the state along and adds up log-probabilities, see ``contexts``. Words
 are compared in lower case with one space before each, and every text has one
-end; so white space does not change a score.
+end; so white space does not change a score. All words that the corpus lacks are
+one event, as in the unigram score: they take an arc whose probability is the share
+of words that the corpus has once.
 
 Beside it stands a plain unigram score with add-one smoothing over words and
 ends. Counts for both are taken over the whole training corpus with Spark.
@@ -61,6 +63,12 @@ def _keys_and_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return summed(keys, table["n"].to_numpy())
 
 
+def _token_log2(symbols: np.ndarray, starts: np.ndarray, automaton) -> np.ndarray:
+    """Log2-probability of each token by its bytes: what begins a row, then each word and what ends it."""
+    begins = np.flatnonzero(np.concatenate([[True], (symbols[:-1] == END) | (symbols[:-1] == 32)])) if len(symbols) else starts[:0]
+    return automaton.log2(symbols, np.append(begins, len(symbols)))[:, 0]
+
+
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
     """``docs`` with the scores of each row's text, learning from the ``training`` rows.
 
@@ -80,8 +88,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     taught = docs.where(training).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     ends = taught.count()
     counts = corpus_counts(taught).checkpoint()
-    by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    words = by_kind[True] if True in by_kind else {"n": 0, "distinct": 0}
+    by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
+    words = by_kind[True] if True in by_kind else {"n": 0, "distinct": 0, "once": 0}
     n_bytes = by_kind[False]["n"] if False in by_kind else 0
     total, distinct = words["n"] + ends, words["distinct"] + (ends > 0)
 
@@ -91,9 +99,12 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     automaton = compile_contexts([grams], ORDER, LEAST_GRAM_SHARE)
     frequent = F.col("n") >= LEAST_WORD_SHARE * total
     common, common_n = _keys_and_counts(counts.where(F.col("is_word") & frequent))
+    # One imagined new word and one imagined old one keep both shares above 0.
+    unknown = float(np.log2((words["once"] + 1) / (words["n"] + 2)))
+    known_word = float(np.log2(1 - (words["once"] + 1) / (words["n"] + 2)))
     denominator = float(np.log10(total + distinct + 1))
 
-    @F.arrow_udf("n_tokens long, n_common long, common_sum double, rare array<long>, score double")
+    @F.arrow_udf("n_tokens long, n_common long, common_sum double, rare array<struct<key:long,bits:double>>, bits double")
     def scored(texts: pa.Array) -> pa.Array:
         data, starts = text_bytes(texts)
         hashes, first = word_hashes(data, starts)
@@ -103,16 +114,24 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         upto = np.concatenate([[0.0], np.cumsum(part)])
         known_upto = np.concatenate([[0], np.cumsum(known)])
         rare_first = first - known_upto[first]
-        bits = automaton.log2(*spaced_words(data, starts, END))[:, 0] if len(texts) else np.zeros(0)
+        bits = _token_log2(*spaced_words(data, starts, END), automaton)
+        is_word = np.ones(len(bits), bool)
+        is_word[first[:-1] + np.arange(len(texts))] = False
+        is_rare = is_word.copy()
+        is_rare[is_word] = ~known
+        rare_bits = bits[is_rare]
+        bits = np.where(is_rare, 0.0, bits + known_word * is_word)
+        bits_upto = np.concatenate([[0.0], np.cumsum(bits)])[first + np.arange(len(first))]
+        rare = pa.StructArray.from_arrays([pa.array(hashes[~known].view(np.int64)), pa.array(rare_bits)], ["key", "bits"])
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.diff(first) + 1),
                 pa.array(np.diff(known_upto[first])),
                 pa.array(np.diff(upto[first])),
-                pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(hashes[~known].view(np.int64))),
-                pa.array(bits * np.log10(2)),
+                pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), rare),
+                pa.array(np.diff(bits_upto)),
             ],
-            ["n_tokens", "n_common", "common_sum", "rare", "score"],
+            ["n_tokens", "n_common", "common_sum", "rare", "bits"],
         )
 
     others = [c for c in docs.columns if c != text]
@@ -122,10 +141,14 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         .checkpoint()
     )
     rare = (
-        rows.select("row_id", F.explode("rare").alias("key"))
-        .join(counts.where(F.col("is_word") & ~frequent).select("key", "n"), "key")
+        rows.select("row_id", F.inline("rare"))
+        .join(counts.where(F.col("is_word") & ~frequent).select("key", "n"), "key", "left")
         .groupBy("row_id")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
+        .agg(
+            F.count("n").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"),
+            F.sum(F.when(F.col("n").isNull(), unknown).otherwise(F.col("bits") + known_word)).alias("rare_bits"),
+        )
     )
     end = float(np.log10(ends + 1))
     return rows.join(rare, "row_id", "left").select(
@@ -136,5 +159,5 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         (
             F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + F.lit(end) - F.col("n_tokens") * F.lit(denominator)
         ).alias("base_score"),
-        "score",
+        ((F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))) * float(np.log10(2))).alias("score"),
     )
