@@ -83,10 +83,10 @@ class ContextAutomaton:
     def log2(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Log2-probability of each row under each model (rows x models)."""
         out = np.zeros((len(starts) - 1, self.cost.shape[1]))
-        columns = np.concatenate([np.full(self.order, self.classes[END]), self.classes[symbols]])
+        padded = np.concatenate([np.full(self.order, END, np.uint8), symbols])
         for a in range(0, len(symbols), BLOCK):
             b = min(a + BLOCK, len(symbols))
-            cost = self.cost[self._arcs(columns[a : b + self.order])]
+            cost = self.cost[self._arcs(self.classes[padded[a : b + self.order]])]
             first, last = np.searchsorted(starts, a, "right") - 1, np.searchsorted(starts, b)
             edges = np.maximum(starts[first:last] - a, 0)
             out[first:last] += np.add.reduceat(cost, edges, axis=0, dtype=np.float64)

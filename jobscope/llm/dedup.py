@@ -5,7 +5,7 @@ Two texts are linked if the sets of their five-word shingles have a similarity
 everything that links connect.
 
 MinHash samples of each set are cut into bands, and texts that agree on a whole
-band are candidates. Each text also folds up to 1024 MinHash samples into a parity
+band are candidates. Each text also folds up to 4096 MinHash samples into a parity
 bitmap (an odd sketch). The number of bits in which two sketches differ estimates
 how many samples differ, most precisely where similarity is high, and sorts out
 candidates before full sets are compared.
@@ -29,11 +29,13 @@ SIMILARITY = 0.75
 #: A pair at the threshold shares no band with a probability of 5 in a million.
 BANDS, BAND_ROWS = 32, 4
 #: One sample for each value of the leading bits of a shingle's hash.
-BIN_BITS = 10
-SKETCH_WORDS = 16
+BIN_BITS = 12
+SKETCH_WORDS = 32
 #: Pairs whose sketches differ by more standard deviations than this from what the
 #: threshold allows are out.
 DEVIATIONS = 5
+#: Ids are sent to every executor up to this number (some 50 MB), and shuffled beyond.
+MOST_SENT = 2_000_000
 
 SAMPLES = BANDS * BAND_ROWS
 _PLACES = mixed(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -131,12 +133,15 @@ def may_link(a: str, b: str) -> Column:
     # At the threshold the union has so many shingles, so many bins in use, and so
     # many samples that are in one set alone.
     union = (F.col(a)["n_shingles"] + F.col(b)["n_shingles"]) / (1 + SIMILARITY)
-    used = bins * (1 - F.exp(-union / bins))
+    unused = F.exp(-union / bins)
+    used = bins * (1 - unused)
     alone = F.greatest(F.col(a)["folded"] + F.col(b)["folded"] - 2 * SIMILARITY * used, F.lit(0.0))
-    # Drawing one sample a bin and folding samples onto each other both add noise.
+    # Noise comes from how many bins are in use, from drawing one sample for each, and
+    # from folding samples onto each other.
+    filled = (2 * SIMILARITY) ** 2 * bins * unused * F.greatest(1 - (1 + union / bins) * unused, F.lit(0.0))
     drawn = 4 * SIMILARITY * (1 - SIMILARITY) * used * F.greatest(1 - used / union, F.lit(0.0))
     folding = F.greatest(width / 4 * F.expm1(4 * alone / width) - alone, F.lit(0.0))
-    most = alone + DEVIATIONS * F.sqrt(drawn + folding) + 1
+    most = alone + DEVIATIONS * F.sqrt(filled + drawn + folding) + 1
     # Higher-order functions keep the generated code of the join small enough to be compiled.
     apart = F.zip_with(F.col(a)["bits"], F.col(b)["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     different = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
@@ -149,6 +154,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     ``docs`` has (id, text); the sets of the texts concerned are built anew.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)  # so that only the texts concerned are moved
     sets = docs.join(wanted, "id", "left_semi").select("id", F.arrow_udf(_packed_set, "binary")("text").alias("set"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
@@ -224,14 +231,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("bucket", "id", F.coalesce("root", "id").alias("root"))
     )
     undecided = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = apart.join(undecided.select("bucket"), "bucket").join(sketches, "id")
-    left, right = apart.toDF("a", "bucket", "root_a", "sketch_a"), apart.toDF("b", "bucket", "root_b", "sketch_b")
+    apart = apart.join(undecided.select("bucket"), "bucket").join(classes.select("id", "sketch", "bands"), "id")
+    left = apart.toDF("a", "bucket", "root_a", "sketch_a", "bands_a")
+    right = apart.toDF("b", "other", "root_b", "sketch_b", "bands_b")
+    # A pair counts in the first of the buckets that it shares.
+    first_shared = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")
     pairs = (
         left.join(
-            right.withColumnRenamed("bucket", "other"),
+            right,
             (F.col("bucket") == F.col("other"))
             & (F.col("root_a") < F.col("root_b"))
-            & may_link("sketch_a", "sketch_b"),
+            & may_link("sketch_a", "sketch_b")
+            & first_shared,
         )
         .select("a", "b")
         .distinct()
