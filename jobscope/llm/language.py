@@ -27,6 +27,10 @@ ORDER = 4
 LEAST_SHARE = 1e-5
 
 
+#: The row counts of languages are sent to every executor up to this number of labels.
+MOST_LANGUAGES = 10_000
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -69,6 +73,8 @@ def learn_languages(
         F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    if sizes.count() <= MOST_LANGUAGES:
+        sizes = F.broadcast(sizes)  # so that the texts stay where they are
     drawn = labelled.join(sizes, "lang").where(F.col("draw") * F.col("rows") < (1 << 30) * rows_per_language)
     counts = (
         drawn.select("lang", "text")
