@@ -93,3 +93,9 @@ def start_timestamp(date: str | Column, time: str | Column) -> Column:
 
 def add_seconds(ts: str | Column, seconds: str | Column) -> Column:
     return F.timestamp_add("SECOND", _c(seconds), _c(ts))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The clock hour of a zone-free timestamp, whatever the session's time zone."""
+    v = _c(ts)
+    return F.make_timestamp_ntz(F.year(v), F.month(v), F.day(v), F.hour(v), F.lit(0), F.lit(0))

@@ -143,10 +143,11 @@ def failure_risk(history: DataFrame, jobs: DataFrame, steps: DataFrame, holdout_
             raise ValueError("history has no dated outcome runs")
         train = rows.where(F.col("day") <= last_day - holdout_days)
         test = rows.where(F.col("day") > last_day - holdout_days)
-        fit_on = train if train.limit(1).count() else rows
-        model = fit_failure_model(fit_on)
+        if train.isEmpty():
+            raise ValueError(f"history spans less than the {holdout_days} held-out days")
+        model = fit_failure_model(train)
         evaluation = log_loss(probability_of_failure(model.transform(test))).first().asDict()
-        evaluation["train_base_rate"] = fit_on.agg(F.avg("label")).first()[0] or 0.0
+        evaluation["train_base_rate"] = train.agg(F.avg("label")).first()[0] or 0.0
     finally:
         rows.unpersist()
 

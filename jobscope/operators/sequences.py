@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobscope.functions.clock import hour_start
 from jobscope.operators.history import distinct_runs, job_outcomes
 from jobscope.operators.runs import run_intervals
 
@@ -183,15 +184,13 @@ def concurrent_runs_peak(history: DataFrame) -> DataFrame:
 def server_busy_hours(history: DataFrame) -> DataFrame:
     """Seconds of job execution per server and clock hour; overlapping runs add up."""
     runs = run_intervals(history).where(F.col("seconds") > 0)
-    hours = F.sequence(
-        F.date_trunc("hour", "start"), F.date_trunc("hour", "end"), F.expr("INTERVAL 1 HOUR")
-    )
+    hours = F.sequence(hour_start("start"), hour_start("end"), F.expr("INTERVAL 1 HOUR"))
     pieces = runs.select("server", "start", "end", F.explode(hours).alias("hour_start"))
     hour_end = F.timestamp_add("HOUR", F.lit(1), F.col("hour_start"))
     lo = F.greatest(F.col("start"), F.col("hour_start"))
     hi = F.least(F.col("end"), hour_end)
     return (
-        pieces.withColumn("_s", F.timestamp_diff("SECOND", lo, hi))
+        pieces.withColumn("_s", (hi - lo).cast("interval second").cast("decimal(18,6)").cast("bigint"))
         .where(F.col("_s") > 0)
         .groupBy("server", "hour_start")
         .agg(F.sum("_s").cast("bigint").alias("busy_seconds"))

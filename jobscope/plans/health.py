@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from jobscope.operators import history as hist
 from jobscope.operators import integrity as ig
 from jobscope.operators import stepgraph as sg
-from jobscope.session import stable_dir
+from jobscope.session import source_dir
 from jobscope.sources.catalog import load_catalog
 from jobscope.sources.sinks import read_table_back, write_table
 
@@ -66,7 +66,7 @@ def notification_gaps(spark: SparkSession, location: str) -> DataFrame:
 def catalog_validation(spark: SparkSession, location: str) -> DataFrame:
     """Integrity violations per server and rule, stored as a table partitioned by server."""
     table = ig.catalog_validation(load_catalog(spark, location))
-    path = stable_dir(spark, "quality/catalog_validation")
+    path = source_dir(spark, "quality/catalog_validation", location)
     write_table(table, path, ("server",), replace="all")
     return read_table_back(spark, path, VALIDATION_SCHEMA)
 

@@ -18,7 +18,7 @@ from jobscope.operators import history as hist
 from jobscope.operators import jobs as jb
 from jobscope.operators import schedules as sc
 from jobscope.operators import steps as stp
-from jobscope.session import stable_dir
+from jobscope.session import source_dir
 from jobscope.sources.catalog import Catalog, load_catalog
 from jobscope.sources.sinks import read_table_back, write_table
 
@@ -189,8 +189,8 @@ def schedule_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
     return rows.orderBy("server", "job_name", "frequency_code", "_name_raw").drop("frequency_code", "_name_raw")
 
 
-def _stored(spark: SparkSession, report: DataFrame, name: str, schema: StructType) -> DataFrame:
-    path = stable_dir(spark, f"reports/{name}")
+def _stored(spark: SparkSession, location: str, report: DataFrame, name: str, schema: StructType) -> DataFrame:
+    path = source_dir(spark, f"reports/{name}", location)
     write_table(report, path, ("server",), replace="all")
     return read_table_back(spark, path, schema)
 
@@ -198,13 +198,13 @@ def _stored(spark: SparkSession, report: DataFrame, name: str, schema: StructTyp
 def job_report(spark: SparkSession, location: str) -> DataFrame:
     """Fleet job inventory, stored as a table partitioned by server, in server and job order."""
     report = job_report_frame(load_catalog(spark, location))
-    return _stored(spark, report, "job_report", JOB_REPORT_SCHEMA).orderBy("server", "job_name")
+    return _stored(spark, location, report, "job_report", JOB_REPORT_SCHEMA).orderBy("server", "job_name")
 
 
 def step_report(spark: SparkSession, location: str) -> DataFrame:
     """Fleet step inventory, stored as a table partitioned by server, in job and step order."""
     report = step_report_frame(load_catalog(spark, location))
-    return _stored(spark, report, "step_report", STEP_REPORT_SCHEMA).orderBy(
+    return _stored(spark, location, report, "step_report", STEP_REPORT_SCHEMA).orderBy(
         "server", "job_name", "step_number"
     )
 
@@ -212,17 +212,12 @@ def step_report(spark: SparkSession, location: str) -> DataFrame:
 def schedule_report(spark: SparkSession, location: str) -> DataFrame:
     """Schedule listing: stored as a table partitioned by server; returned in report order.
 
-    The order uses the numeric frequency code, which is not a report column, so
-    the stored table keeps it as ``frequency_code``; the returned rows are read
-    back from the table, sorted with it and shown without it.
+    The order uses the numeric frequency code, which is not a report column, so the
+    returned rows are the computed ones, and the table holds the same without it.
     """
-    rows = schedule_report_rows(load_catalog(spark, location)).drop("_name_raw")
-    schema = StructType([*SCHEDULE_REPORT_SCHEMA.fields, StructField("frequency_code", _I, True)])
-    return (
-        _stored(spark, rows, "schedule_report", schema)
-        .orderBy("server", "job_name", "frequency_code", "schedule_name")
-        .drop("frequency_code")
-    )
+    report = schedule_report_frame(load_catalog(spark, location))
+    _stored(spark, location, report, "schedule_report", SCHEDULE_REPORT_SCHEMA)
+    return report
 
 
 def step_report_details(spark: SparkSession, location: str) -> DataFrame:

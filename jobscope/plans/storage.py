@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from jobscope.operators import quality
 from jobscope.operators.history import distinct_runs
 from jobscope.plans import reports
-from jobscope.session import shared_dir, stable_dir
+from jobscope.session import shared_dir, source_dir, stable_dir
 from jobscope.sources.catalog import TABLE_NAMES, Catalog, load_catalog
 from jobscope.sources.schemas import KEYS, SCHEMAS
 from jobscope.sources.sinks import read_table_back, write_table
@@ -138,8 +138,8 @@ def history_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Split history into a clean table and a quarantine table with the reason of each row."""
     cat = load_catalog(spark, location)
     screened = quality.with_reason(cat.job_history, cat.jobs).checkpoint(eager=True)
-    clean_path = stable_dir(spark, "tables/history_clean")
-    held_path = stable_dir(spark, "tables/history_quarantine")
+    clean_path = source_dir(spark, "tables/history_clean", location)
+    held_path = source_dir(spark, "tables/history_quarantine", location)
     write_table(screened.where(F.col("reason") == quality.OK).drop("reason"), clean_path, ("server",))
     write_table(screened.where(F.col("reason") != quality.OK), held_path, ("server",))
     clean = read_table_back(spark, clean_path, SCHEMAS["job_history"]).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,3 +65,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A fixed folder below the shared folder, for tables replaced on each run."""
     return f"{shared_dir(spark)}/{name}"
+
+
+def source_dir(spark: SparkSession, name: str, location: str) -> str:
+    """A fixed folder for tables derived from one source, so sources never replace each other's."""
+    digest = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
+    return stable_dir(spark, f"{name}/{digest}")

@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from jobscope.functions.clock import start_timestamp
+from jobscope.functions.clock import hour_start, start_timestamp
 from jobscope.operators.history import latest_job_runs, latest_runs
-from jobscope.session import stable_dir
+from jobscope.session import source_dir
 from jobscope.sources.catalog import load_catalog
 from jobscope.sources.schemas import SCHEMAS
+from jobscope.sources.sinks import write_table
 from jobscope.streaming.sinks import append_new_keys, ensure_table, read_stored, stored_slice
 
 HISTORY = SCHEMAS["job_history"]
 RUN_KEY = ["server", "instance_id"]
 
 
+#: History files handled in one micro-batch, unless a job says otherwise.
+FILES_PER_BATCH = 64
+
+
 def history_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Run history as a stream of files, read with the declared schema in file order."""
     reader = spark.readStream.schema(HISTORY)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).parquet(path)
+
+
+FILES = StructType(
+    [StructField("path", StringType()), StructField("modified", TimestampType()), StructField("length", LongType())]
+)
+
+
+def progress_dir(spark: SparkSession, source: str, home: str) -> str:
+    """Where a stream over ``source`` keeps its progress.
+
+    A file stream never reads a path again. So the versions of all files are kept
+    in a table, and each time a file was replaced (its time or size changed),
+    progress starts anew; the tables skip the rows that they have.
+    """
+    files = spark.read.format("binaryFile").load(source)
+    files = files.select("path", F.col("modificationTime").alias("modified"), "length")
+    ensure_table(spark, f"{home}/files", FILES, [])
+    seen = read_stored(spark, f"{home}/files", FILES)
+    files.subtract(seen).checkpoint().write.mode("append").parquet(f"{home}/files")
+    versions = read_stored(spark, f"{home}/files", FILES).agg(F.count("*") - F.count_distinct("path")).first()[0]
+    return f"{home}/progress-{versions}"
 
 
 def history_source(location: str) -> str:
@@ -86,92 +108,65 @@ LATEST = _fields(*[(f.name, f.dataType) for f in HISTORY.fields if f.name in LAT
 def maintain_latest_runs(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None) -> None:
     """Keep each job's latest outcome rows from the history stream.
 
-    The table holds candidate rows; each batch appends its own latest rows of
-    each job unless the table already has a newer run of that job, and readers
-    resolve the latest per job (ties kept). Appends are keyed, so a replayed
-    batch adds nothing twice, and an older late row never hides a newer one.
+    Each batch rewrites the partitions of its servers with the latest rows (ties
+    kept) of what was stored and what is new. A replayed batch or a late older row
+    changes nothing.
     """
     ensure_table(spark, table, LATEST, ["server"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         mine = latest_job_runs(batch).select(*LATEST.fieldNames())
-        stored = (
-            read_stored(spark, table, LATEST)
-            .where(stored_slice(mine, ["server"], ["server"]))
-            .join(mine.select("server", "job_id").distinct(), ["server", "job_id"], "left_semi")
-            .groupBy("server", "job_id")
-            .agg(F.max(F.struct("run_date", "run_time")).alias("_best"))
-        )
-        keep = mine.join(stored, ["server", "job_id"], "left").where(
-            F.col("_best").isNull() | (F.struct("run_date", "run_time") >= F.col("_best"))
-        )
-        append_new_keys(keep.drop("_best"), table, LATEST, RUN_KEY, ["server"])
+        stored = read_stored(spark, table, LATEST).where(stored_slice(mine, ["server"], ["server"]))
+        both = stored.unionByName(mine).dropDuplicates(RUN_KEY)
+        latest = latest_runs(both, ("server", "job_id")).select(*LATEST.fieldNames()).checkpoint()
+        write_table(latest, table, ("server",), replace="partitions")
 
     run_until_caught_up(history_stream(spark, source, files_per_batch), handle, checkpoint)
 
 
 def read_latest_runs(spark: SparkSession, table: str) -> DataFrame:
     """The maintained latest outcome rows of every job."""
-    return latest_runs(read_stored(spark, table, LATEST), ("server", "job_id")).select(*LATEST_COLUMNS)
+    return read_stored(spark, table, LATEST).select(*LATEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- hourly failures
 
-FAILURE_KEYS = _fields(
-    ("server", StringType()), ("instance_id", LongType()), ("hour_start", TimestampNTZType()),
-    ("batch_id", LongType()),
-)
-HOURLY_DELTAS = _fields(
-    ("server", StringType()), ("hour_start", TimestampNTZType()), ("failures", LongType()),
-    ("batch_id", LongType()),
-)
+FAILURE_KEYS = _fields(("server", StringType()), ("instance_id", LongType()), ("hour_start", TimestampNTZType()))
+HOURLY = _fields(("server", StringType()), ("hour_start", TimestampNTZType()), ("failures", LongType()))
 
 
 def counted_failures(rows: DataFrame) -> DataFrame:
     """Failed outcome rows with a real start, and the clock hour they started in."""
     start = start_timestamp("run_date", "run_time")
     return rows.where((F.col("step_id") == 0) & (F.col("run_status") == 0)).select(
-        "server", "instance_id", F.date_trunc("hour", start).alias("hour_start")
+        "server", "instance_id", hour_start(start).alias("hour_start")
     ).where(F.col("hour_start").isNotNull())
 
 
 def count_hourly_failures(
-    spark: SparkSession, source: str, keys_table: str, deltas_table: str, checkpoint: str, files_per_batch=None
+    spark: SparkSession, source: str, keys_table: str, counts_table: str, checkpoint: str, files_per_batch=None
 ) -> None:
     """Count failed runs per server and start hour, each run once however often delivered.
 
-    Each batch appends the runs not seen before to a key table (tagged with the
-    batch id), then rewrites its own partition of the count table from the keys
-    tagged with that batch. Late rows simply land in their hour.
+    Each batch appends the runs not seen before to a key table, then counts the
+    keys of its servers anew. So a replay gives the same totals, whatever its
+    batches, and late rows simply land in their hour.
     """
     ensure_table(spark, keys_table, FAILURE_KEYS, ["server"])
-    ensure_table(spark, deltas_table, HOURLY_DELTAS, ["batch_id"])
+    ensure_table(spark, counts_table, HOURLY, ["server"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = counted_failures(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_new_keys(tagged, keys_table, FAILURE_KEYS, RUN_KEY, ["server"])
-        delta = (
-            read_stored(spark, keys_table, FAILURE_KEYS)
-            .where(stored_slice(tagged, ["server"], ["server"]) & (F.col("batch_id") == batch_id))
-            .groupBy("server", "hour_start")
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        (
-            delta.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(deltas_table)
-        )
+        failed = counted_failures(batch)
+        append_new_keys(failed, keys_table, FAILURE_KEYS, RUN_KEY, ["server"])
+        keys = read_stored(spark, keys_table, FAILURE_KEYS).where(stored_slice(failed, ["server"], ["server"]))
+        counts = keys.groupBy("server", "hour_start").agg(F.count("*").alias("failures"))
+        write_table(counts, counts_table, ("server",), replace="partitions")
 
     run_until_caught_up(history_stream(spark, source, files_per_batch), handle, checkpoint)
 
 
-def read_hourly_failures(spark: SparkSession, deltas_table: str) -> DataFrame:
-    return (
-        read_stored(spark, deltas_table, HOURLY_DELTAS)
-        .groupBy("server", "hour_start")
-        .agg(F.sum("failures").cast("bigint").alias("failures"))
-        .where(F.col("failures") > 0)
-    )
+def read_hourly_failures(spark: SparkSession, counts_table: str) -> DataFrame:
+    return read_stored(spark, counts_table, HOURLY)
 
 
 # ---------------------------------------------------------------- notifications
@@ -228,21 +223,20 @@ def fill_outbox(
 
 def _home(spark: SparkSession, name: str, location: str) -> str:
     """Tables and checkpoints of one streaming job over one source, kept across runs."""
-    digest = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
-    return stable_dir(spark, f"streams/{name}/{digest}")
+    return source_dir(spark, f"streams/{name}", location)
 
 
 def history_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Fleet history table built from the history stream, one row per ``(server, instance_id)``."""
     home = _home(spark, "history_ingest", location)
-    ingest_history(spark, history_source(location), f"{home}/table", f"{home}/checkpoint")
+    ingest_history(spark, history_source(location), f"{home}/table", progress_dir(spark, history_source(location), home))
     return read_ingested(spark, f"{home}/table")
 
 
 def streaming_latest_job_runs(spark: SparkSession, location: str) -> DataFrame:
     """Each job's latest outcome rows, maintained from the history stream."""
     home = _home(spark, "latest_job_runs", location)
-    maintain_latest_runs(spark, history_source(location), f"{home}/table", f"{home}/checkpoint")
+    maintain_latest_runs(spark, history_source(location), f"{home}/table", progress_dir(spark, history_source(location), home))
     return read_latest_runs(spark, f"{home}/table")
 
 
@@ -250,7 +244,7 @@ def streaming_hourly_failures(spark: SparkSession, location: str) -> DataFrame:
     """Failed job runs per server and start hour, maintained from the history stream."""
     home = _home(spark, "hourly_failures", location)
     count_hourly_failures(
-        spark, history_source(location), f"{home}/keys", f"{home}/counts", f"{home}/checkpoint"
+        spark, history_source(location), f"{home}/keys", f"{home}/counts", progress_dir(spark, history_source(location), home)
     )
     return read_hourly_failures(spark, f"{home}/counts")
 
@@ -260,6 +254,6 @@ def notification_events(spark: SparkSession, location: str) -> DataFrame:
     home = _home(spark, "notification_events", location)
     cat = load_catalog(spark, location)
     fill_outbox(
-        spark, history_source(location), cat.jobs, cat.operators, f"{home}/outbox", f"{home}/checkpoint"
+        spark, history_source(location), cat.jobs, cat.operators, f"{home}/outbox", progress_dir(spark, history_source(location), home)
     )
     return read_stored(spark, f"{home}/outbox", OUTBOX)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +14,10 @@ from pyspark.sql.types import StructType
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
     """Create an empty table at ``path`` if nothing is stored there yet."""
     try:
-        spark.read.schema(schema).parquet(path).limit(1).collect()
-    except Exception:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = spark.createDataFrame([], schema)
         empty.write.mode("append").partitionBy(*partition_by).parquet(path)
 
@@ -23,11 +26,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-# Above this many partition values in one batch, the stored read is limited by
-# a set of values and one overall key range instead of one range per value.
-MAX_PRUNED_VALUES = 256
-
-
 def stored_slice(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> Column:
     """A filter keeping the stored rows that could share a key with ``rows``.
 
@@ -38,30 +36,15 @@ def stored_slice(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[st
     partition value before it reaches the driver.
     """
     rest = [k for k in keys if k not in partition_by]
-    ranged = rest[0] if rest else None
-    aggs = [F.min(ranged).alias("_lo"), F.max(ranged).alias("_hi")] if ranged else [F.count(F.lit(1)).alias("_n")]
-    bounds = rows.groupBy(*partition_by).agg(*aggs).collect()
-    if not bounds:
-        return F.lit(False)
-
-    def in_range(lo, hi) -> Column:
-        if ranged is None or lo is None:
-            return F.lit(True)
-        return F.col(ranged).between(F.lit(lo), F.lit(hi))
-
-    if len(bounds) > MAX_PRUNED_VALUES:
-        values = [tuple(b[c] for c in partition_by) for b in bounds]
-        lows = [b["_lo"] for b in bounds if ranged and b["_lo"] is not None]
-        highs = [b["_hi"] for b in bounds if ranged and b["_hi"] is not None]
-        named = F.struct(*[F.col(c) for c in partition_by]).isin([F.struct(*map(F.lit, v)) for v in values])
-        return named & (in_range(min(lows), max(highs)) if lows else F.lit(True))
-    predicate = F.lit(False)
-    for b in bounds:
-        same = F.lit(True)
-        for c in partition_by:
-            same = same & F.col(c).eqNullSafe(F.lit(b[c]))
-        predicate = predicate | (same & in_range(b["_lo"] if ranged else None, b["_hi"] if ranged else None))
-    return predicate
+    ranged = F.col(rest[0]) if rest else F.lit(None)
+    bounds = rows.groupBy(*partition_by).agg(F.min(ranged).alias("_lo"), F.max(ranged).alias("_hi")).collect()
+    wanted = F.lit(bool(bounds))
+    for c in partition_by:
+        values = {b[c] for b in bounds}
+        known = F.col(c).isin(sorted(values - {None}))
+        wanted = wanted & (known | F.col(c).isNull() if None in values else known)
+    lows, highs = ([b[end] for b in bounds if b[end] is not None] for end in ("_lo", "_hi"))
+    return wanted & ranged.between(F.lit(min(lows)), F.lit(max(highs))) if lows else wanted
 
 
 def append_new_keys(

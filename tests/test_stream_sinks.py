@@ -1,6 +1,5 @@
 """The key-append sink reads only the stored slice a batch can collide with, and stays exact."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from jobscope.streaming import sinks
@@ -15,9 +14,7 @@ def history_rows(spark, pairs):
     return spark.createDataFrame(rows, HISTORY)
 
 
-@pytest.mark.parametrize("limit", [256, 1])
-def test_overlapping_batches_store_each_key_once(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(sinks, "MAX_PRUNED_VALUES", limit)
+def test_overlapping_batches_store_each_key_once(spark, tmp_path):
     path = str(tmp_path / "table")
     sinks.ensure_table(spark, path, HISTORY, ["server"])
     first = [("a", i) for i in range(10)] + [("b", i) for i in range(5)]

@@ -3,9 +3,11 @@
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from jobscope.operators.sequences import server_busy_hours
 from jobscope.plans import duckdb_sql
 from jobscope.streaming import history as st
 
@@ -99,6 +101,33 @@ def test_hourly_failures_restart_and_replay(spark, pieces, tmp_path):
     stage(pieces, f"{base}/src2", len(pieces))
     st.count_hourly_failures(spark, f"{base}/src2", f"{base}/k2", f"{base}/c2", f"{base}/cp2", files_per_batch=1)
     assert rows(st.read_hourly_failures(spark, f"{base}/c2")) == once
+    # A lost checkpoint and another batch size.
+    st.count_hourly_failures(spark, f"{base}/src2", f"{base}/k2", f"{base}/c2", f"{base}/cp3", files_per_batch=3)
+    assert rows(st.read_hourly_failures(spark, f"{base}/c2")) == once
+
+
+def test_replaced_history_file_is_read_again(spark, tmp_path, sf001):
+    home = str(tmp_path / uuid.uuid4().hex)
+    history = pq.read_table(os.path.join(sf001, "job_history.parquet"))
+    os.makedirs(home)
+    for n in (50, 500, 500):
+        pq.write_table(history.slice(0, n), f"{home}/job_history.parquet")
+        keys = set(zip(*history.slice(0, n).select(["server", "instance_id"]).to_pydict().values()))
+        assert st.history_ingest(spark, home).count() == len(keys)
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark, sf001):
+    history = spark.read.schema(st.HISTORY).parquet(os.path.join(sf001, "job_history.parquet"))
+    before, seen = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            busy = server_busy_hours(history).select("server", F.col("hour_start").cast("string"), "busy_seconds")
+            failed = st.counted_failures(history).select("server", "instance_id", F.col("hour_start").cast("string"))
+            seen.append((sorted(map(tuple, busy.collect())), sorted(map(tuple, failed.collect()))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1]
 
 
 def test_outbox_never_repeats_a_run(spark, pieces, tmp_path, sf001):
