@@ -12,7 +12,9 @@ candidates before full sets are compared.
 
 Large groups stay cheap: equal sets count once; and in each bucket of a band, every
 text is first compared with one pivot, the text that shares most buckets. Only pairs
-that are still in different groups afterwards are compared one by one.
+that are still in different groups afterwards are compared one by one. Full sets meet
+in tiles: a tile holds some texts of one group and some texts that may belong to it,
+so a set moves once for each tile and not once for each pair.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ DEVIATIONS = 5
 #: Ids are sent to every executor up to this number (some 50 MB), and shuffled beyond.
 MOST_SENT = 2_000_000
 
+#: Shingles that each side of a tile holds, give or take one text.
+TILE_SHINGLES = 1 << 16
+
 SAMPLES = BANDS * BAND_ROWS
 _PLACES = mixed(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mixed(np.arange(100, 100 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
@@ -111,15 +116,31 @@ def _packed_set(texts: pa.Array) -> pa.Array:
     return pa.array([shingles.tobytes() for shingles in shingle_sets(texts)], pa.binary())
 
 
-def _sets_link(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether two packed sets reach the similarity."""
-    out = []
-    for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-        both = np.sort(np.concatenate([a, b]))
-        common = np.count_nonzero(both[1:] == both[:-1])
-        out.append(common >= SIMILARITY * (len(both) - common))
-    return pa.array(out, pa.bool_())
+def _links_of_tile(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """For each ``a`` of the pairs, the first ``b`` whose set is similar enough.
+
+    An id may have several sets; any of them can link it.
+    """
+    held: dict[int, list[np.ndarray]] = {}
+    for key, packed in zip(sets["id"].to_pylist(), sets["set"]):
+        held.setdefault(key, []).append(np.frombuffer(packed.as_buffer(), np.uint64))
+    partners: dict[int, list[int]] = {}
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        partners.setdefault(a, []).append(b)
+    links = []
+    for a, others in partners.items():
+        owners = [b for b in others for _ in held[b]]
+        theirs = [one for b in others for one in held[b]]
+        sizes = np.array([len(one) for one in theirs])
+        values, starts = np.concatenate(theirs), np.cumsum(sizes) - sizes
+        for own in held[a]:
+            at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+            common = np.add.reduceat(own[at] == values, starts, dtype=np.int64)
+            close = np.flatnonzero(common >= SIMILARITY * (len(own) + sizes - common))
+            if len(close):
+                links.append((a, owners[close[0]]))
+                break
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -149,19 +170,34 @@ def may_link(a: str, b: str) -> Column:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough.
+    """Links (a, b) that join every ``a`` to each group it is similar enough to.
 
-    ``docs`` has (id, text); the sets of the texts concerned are built anew.
+    ``pairs`` has (home, a, b, size_a, size_b): candidates with the sizes of their
+    sets, and the group that ``b`` is known to belong to. One link of ``a`` to a
+    group is enough, so each tile gives at most one. ``docs`` has (id, text); the
+    sets of the texts concerned are built anew.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+    def tiles(side: str) -> DataFrame:
+        ids = pairs.groupBy("home", side).agg(F.max(f"size_{side}").alias("size"))
+        return ids.groupBy("home").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias(f"tiles_{side}"))
+
+    def tile(side: str) -> Column:
+        return F.pmod(F.xxhash64(side), F.col(f"tiles_{side}")).alias(f"tile_{side}")
+
+    place = ["home", "tile_a", "tile_b"]
+    placed = (
+        pairs.join(tiles("a").join(tiles("b"), "home"), "home").select("home", tile("a"), tile("b"), "a", "b").checkpoint()
+    )
+    sent = placed.select(*place, F.col("a").alias("id")).union(placed.select(*place, "b")).distinct()
+    wanted = sent.select("id").distinct()
     if wanted.count() <= MOST_SENT:
         wanted = F.broadcast(wanted)  # so that only the texts concerned are moved
     sets = docs.join(wanted, "id", "left_semi").select("id", F.arrow_udf(_packed_set, "binary")("text").alias("set"))
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-        .where(F.arrow_udf(_sets_link, "boolean")("set_a", "set_b"))
-        .select("a", "b")
+        placed.groupBy(*place)
+        .cogroup(sent.join(sets, "id").toDF("id", *place, "set").groupBy(*place))
+        .applyInArrow(_links_of_tile, "a long, b long")
     )
 
 
@@ -207,6 +243,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = members.join(shared, "bucket").checkpoint()
     sketches = classes.select("id", "sketch")
+    sizes = F.col("sketch_a.n_shingles").alias("size_a"), F.col("sketch_b.n_shingles").alias("size_b")
 
     central = members.groupBy("id").agg(F.sum("members").alias("weight"))
     pivots = (
@@ -220,31 +257,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .join(sketches.toDF("a", "sketch_a"), "a")
         .join(sketches.toDF("b", "sketch_b"), "b")
         .where(may_link("sketch_a", "sketch_b"))
-        .select("a", "b")
+        .select(F.col("b").alias("home"), "a", "b", *sizes)
         .checkpoint()
     )
     links = confirmed(compared, docs).checkpoint()
     roots = components(links)
 
-    apart = (
-        members.join(roots, "id", "left")
-        .select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    weights = roots.groupBy("root").agg(F.count("*").alias("weight"))
+    grouped = roots.union(weights.select("root", "root")).join(weights, "root")
+    apart = members.join(grouped, "id", "left").select(
+        "bucket", "id", F.coalesce("root", "id").alias("root"), F.coalesce("weight", F.lit(0)).alias("weight")
     )
     undecided = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = apart.join(undecided.select("bucket"), "bucket").join(classes.select("id", "sketch", "bands"), "id")
-    left = apart.toDF("a", "bucket", "root_a", "sketch_a", "bands_a")
-    right = apart.toDF("b", "other", "root_b", "sketch_b", "bands_b")
+    left = apart.toDF("a", "bucket", "root_a", "weight_a", "sketch_a", "bands_a")
+    right = apart.toDF("b", "other", "root_b", "weight_b", "sketch_b", "bands_b")
+    # The text of the smaller group is a, so that the larger group is cut into tiles.
+    smaller = F.struct("weight_a", "root_a") < F.struct("weight_b", "root_b")
     # A pair counts in the first of the buckets that it shares.
     first_shared = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")
     pairs = (
         left.join(
             right,
             (F.col("bucket") == F.col("other"))
-            & (F.col("root_a") < F.col("root_b"))
+            & (F.col("root_a") != F.col("root_b"))
+            & smaller
             & may_link("sketch_a", "sketch_b")
             & first_shared,
         )
-        .select("a", "b")
+        .select(F.col("root_b").alias("home"), "a", "b", *sizes)
         .distinct()
     )
     roots = components(links.union(confirmed(pairs.checkpoint(), docs)))
