@@ -138,7 +138,7 @@ def compile_contexts(
             both = np.maximum(total + novel, 1)
             table[:, :, m] = np.where(total > 0, (counts + novel * parent) / both, parent)
         below = table
-        tables.append(table)
+        tables.append(np.log2(np.maximum(table, 1e-300)).astype(np.float32))
         levels.append(states)
 
     # Where each arc leads: the longest state that ends the text read so far.
@@ -159,5 +159,4 @@ def compile_contexts(
             target[found] = offsets[depth + 1] + place[found]
         steps.append(target)
     step = (np.concatenate(steps) * width).astype(np.int32).ravel()
-    cost = np.log2(np.maximum(np.concatenate(tables), 1e-300)).astype(np.float32)
-    return ContextAutomaton(order, classes, width, step, cost.reshape(-1, len(grams)))
+    return ContextAutomaton(order, classes, width, step, np.concatenate(tables).reshape(-1, len(grams)))

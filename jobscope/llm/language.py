@@ -92,6 +92,7 @@ def learn_languages(
         own = counts[counts["lang"] == language]
         keys = own["gram"].to_numpy(np.int64).view(np.uint64)
         grams.append((keys, own["n"].to_numpy(np.int64)))
+    del counts, own  # compiling needs the memory
     return LanguageModel(languages, compile_contexts(grams, ORDER, LEAST_SHARE))
 
 
