@@ -97,7 +97,9 @@ def risk_training_rows(history: DataFrame, steps: DataFrame) -> DataFrame:
     days = _rates(daily_history(runs)).select(
         *JOB, "day", "runs_7d", "failure_rate_7d", "failed_prev_day", "failure_rate_all"
     )
-    rows = runs.join(days, [*JOB, "day"], "inner").join(step_features(steps), JOB, "left")
+    # Step features join the daily rows, so that a busy job's runs are spread by day.
+    days = days.join(step_features(steps), JOB, "left")
+    rows = runs.join(days, [*JOB, "day"], "inner")
     rows = _hour_features(rows).fillna(0.0, subset=["steps", "retrying_steps", "subsystems"])
     return rows.withColumn("label", (F.col("run_status") == 0).cast("double"))
 
@@ -190,7 +192,7 @@ def duration_forecast(history: DataFrame, half_life_days: float = 7.0, recent_da
 
     Each day's weight halves every ``half_life_days`` back from the job's last
     day, so a change in a job's runtime shows up within a week or two. Also
-    gives the plain mean and an approximate 90th percentile of recent runs.
+    gives the plain mean and the 90th percentile of recent runs.
     """
     runs = dated_outcomes(history).where(F.col("run_duration").isNotNull()).withColumn(
         "seconds", duration_seconds("run_duration")
@@ -208,11 +210,14 @@ def duration_forecast(history: DataFrame, half_life_days: float = 7.0, recent_da
         (F.sum(F.col("_w") * F.col("total")) / F.sum(F.col("_w") * F.col("runs"))).alias("forecast_seconds"),
         (F.sum("total") / F.sum("runs")).alias("mean_seconds"),
     )
+    # Equal durations of a day count together, so that a busy job's runs don't meet in one task.
     recent = (
-        runs.join(last, JOB, "inner")
+        runs.groupBy(*JOB, "day", "seconds")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(last, JOB, "inner")
         .where(F.col("day") > F.col("_last") - recent_days)
         .groupBy(*JOB)
-        .agg(F.percentile_approx("seconds", 0.9, 1000).cast("bigint").alias("recent_p90_seconds"))
+        .agg(F.percentile("seconds", 0.9, F.col("n")).cast("bigint").alias("recent_p90_seconds"))
     )
     return forecast.join(recent, JOB, "left").select(
         *JOB,

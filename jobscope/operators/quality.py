@@ -18,9 +18,10 @@ def with_reason(history: DataFrame, jobs: DataFrame) -> DataFrame:
 
     The job check is a left join with the job keys; Spark broadcasts the keys
     when they are below the size threshold and otherwise splits skewed
-    partitions of a busy job at runtime.
+    partitions of a busy job at runtime. It splits only what a shuffle hands
+    straight to the join, so the distinct keys are shuffled once more.
     """
-    known = jobs.select("server", "job_id").distinct().withColumn("_known", F.lit(True))
+    known = jobs.select("server", "job_id").distinct().repartition("job_id").withColumn("_known", F.lit(True))
     date = F.col("run_date")
     reason = (
         F.when(date.isNull() | (date == 0), F.lit("no_date"))

@@ -270,23 +270,37 @@ def collection_lag(history: DataFrame) -> DataFrame:
 
 
 def post_change_failures(history: DataFrame, jobs: DataFrame, first_start, last_start) -> DataFrame:
-    """Failure counts before and after each job's last change within the history period."""
+    """Failure counts before and after each job's last change within the history period.
+
+    Runs are counted per job and day first. Only those of the day of the change are
+    compared one by one, so a busy job's history never meets in one task.
+    """
     rows = outcome_runs(history).withColumn("start", start_timestamp("run_date", "run_time")).where(
         F.col("start").isNotNull()
     )
     changed = jobs.where(F.col("date_modified").between(F.lit(first_start), F.lit(last_start))).select(
         *JOB, "date_modified"
     )
-    before = F.col("start") < F.col("date_modified")
+    rows = rows.select(*JOB, "start", F.to_date("start").alias("day"), _failed().cast("int").alias("failed"))
+    change = changed.withColumn("change_day", F.to_date("date_modified"))
+    daily = rows.groupBy(*JOB, "day").agg(F.count(F.lit(1)).alias("runs"), F.sum("failed").alias("failed"))
+    other_days = (
+        daily.join(change, JOB, "inner")
+        .where(F.col("day") != F.col("change_day"))
+        .select(*JOB, (F.col("day") < F.col("change_day")).alias("before"), "runs", "failed")
+    )
+    same_day = rows.join(change.withColumnRenamed("change_day", "day"), [*JOB, "day"], "inner").select(
+        *JOB, (F.col("start") < F.col("date_modified")).alias("before"), F.lit(1).alias("runs"), "failed"
+    )
+    before = F.col("before")
     counts = (
-        rows.select(*JOB, "start", "run_status")
-        .join(changed, JOB, "inner")
+        other_days.unionByName(same_day)
         .groupBy(*JOB)
         .agg(
-            F.count_if(before).alias("runs_before"),
-            F.count_if(before & _failed()).alias("failed_before"),
-            F.count_if(~before).alias("runs_after"),
-            F.count_if(~before & _failed()).alias("failed_after"),
+            F.sum(F.when(before, F.col("runs"))).alias("runs_before"),
+            F.sum(F.when(before, F.col("failed"))).alias("failed_before"),
+            F.sum(F.when(~before, F.col("runs"))).alias("runs_after"),
+            F.sum(F.when(~before, F.col("failed"))).alias("failed_after"),
         )
     )
     zero = F.lit(0).cast("bigint")

@@ -235,3 +235,13 @@ def schedule_report_details(spark: SparkSession, location: str) -> DataFrame:
 def report_headings(spark: SparkSession, location: str) -> DataFrame:
     """The job inventory with display headings as column names."""
     return with_headings(job_report_frame(load_catalog(spark, location)))
+
+
+def step_report_headings(spark: SparkSession, location: str) -> DataFrame:
+    """The step inventory with display headings as column names."""
+    return with_headings(step_report_frame(load_catalog(spark, location)))
+
+
+def schedule_report_headings(spark: SparkSession, location: str) -> DataFrame:
+    """The schedule listing with display headings as column names."""
+    return with_headings(schedule_report_frame(load_catalog(spark, location)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.clock import start_timestamp
 from jobscope.operators import runs as rn
 from jobscope.operators import sequences as sq
-from jobscope.operators.history import distinct_runs, job_outcomes
+from jobscope.operators.history import job_outcomes
 from jobscope.sources.catalog import load_catalog
 
 STALE_AS_OF = 20260331
@@ -110,7 +110,7 @@ def post_change_failures(spark: SparkSession, location: str) -> DataFrame:
     values and used as literals in the job filter.
     """
     cat = load_catalog(spark, location)
-    starts = distinct_runs(job_outcomes(cat.job_history)).select(
+    starts = job_outcomes(cat.job_history).select(
         start_timestamp("run_date", "run_time").alias("start")
     )
     bounds = starts.agg(F.min("start").alias("lo"), F.max("start").alias("hi")).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobscope.functions.clock import calendar_date
 from jobscope.operators import usage as us
 from jobscope.sources.catalog import load_catalog
 
@@ -61,11 +62,11 @@ def schedule_active_windows(spark: SparkSession, location: str, as_of: int | Non
     """Enabled schedules outside their active dates on ``as_of``.
 
     ``as_of`` (``yyyymmdd``) defaults to the latest run date in history, the
-    day the tables were collected.
+    day the tables were collected. Run dates that no calendar has don't count.
     """
     cat = load_catalog(spark, location)
     if as_of is None:
-        day = cat.job_history.where(F.col("run_date") > 0).agg(F.max("run_date").alias("d")).first()["d"]
+        day = cat.job_history.where(calendar_date(F.col("run_date")).isNotNull()).agg(F.max("run_date").alias("d")).first()["d"]
         if day is None:
             raise ValueError("history has no run dates; pass as_of")
         as_of = int(day)
