@@ -1,9 +1,11 @@
 """Log-probability of texts under an n-gram model of a corpus.
 
 The model is a weighted backoff automaton over bytes: each context of up to five
-bytes that is frequent enough is a state, and a context that never saw the next
-byte fails over to its next shorter context at a cost. One pass over a text
-carries the state along and adds up log-probabilities, see ``contexts``. Words
+bytes that the corpus has is a state, and a context that never saw the next byte
+fails over to its next shorter context at a cost. The state depends on the last
+five bytes alone, so the cost of each arc, with the failure arcs on the way, is
+worked out once for every gram of six bytes, see ``contexts``. No gram is too rare
+to count: the table of arcs is a Spark table and grows with the corpus. Words
 are compared in lower case with one space before each, and every text has one
 end; so white space does not change a score. All words that the corpus lacks are
 one event, as in the unigram score: they take an arc whose probability is the share
@@ -12,48 +14,79 @@ of words that the corpus has once.
 Beside it stands a plain unigram score with add-one smoothing over words and
 ends. Counts for both are taken over the whole training corpus with Spark.
 Grams and words above a fixed share of the corpus go to every executor: there
-are at most ``1 / share`` of them, however large the corpus is. The rarer words
-of each text meet their counts in a join.
+are at most ``1 / share`` of them, however large the corpus is. The rarer grams and
+words of each text meet their costs and counts in joins.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.llm.arrowtext import spaced_words, text_bytes, word_hashes
-from jobscope.llm.contexts import END, compile_contexts, gram_counts, summed
+from jobscope.llm.contexts import END, GramTable, gram_blocks, gram_counts, gram_probabilities, summed
 
 ORDER = 5
-#: A context is a state if it makes up this share of the corpus's bytes.
-LEAST_GRAM_SHARE = 1e-5
+#: A gram's cost is sent to every executor if it makes up this share of all bytes.
+LEAST_GRAM_SHARE = 2e-7
 #: A word's count is sent to every executor if it makes up this share of all words.
 LEAST_WORD_SHARE = 2e-7
+#: Contexts up to this length are few in any corpus; longer ones are dealt out by their last bytes.
+SHORT = 2
+SHORT_GRAM = (1 << (8 * (SHORT + 1))) - 1
+PARTS = 1024
 
 
 def _corpus_counts(batches):
     for batch in batches:
-        data, starts = text_bytes(batch.column(0))
-        words, n_words = np.unique(word_hashes(data, starts)[0], return_counts=True)
-        grams, n_grams = gram_counts(spaced_words(data, starts, END)[0], ORDER)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.arange(len(words) + len(grams)) < len(words)),
-                pa.array(np.concatenate([words, grams]).view(np.int64)),
-                pa.array(np.concatenate([n_words, n_grams])),
-            ],
-            names=["is_word", "key", "n"],
-        )
+        for taught in (True, False):
+            data, starts = text_bytes(batch.column(0).filter(pc.equal(batch.column(1), taught)))
+            words, n_words = np.unique(word_hashes(data, starts)[0] if taught else np.zeros(0, np.uint64), return_counts=True)
+            grams, n_grams = gram_counts(spaced_words(data, starts, END)[0], ORDER)
+            n = np.concatenate([n_words, n_grams])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.arange(len(n)) < len(words)),
+                    pa.array(np.concatenate([words, grams]).view(np.int64)),
+                    pa.array(n * taught),
+                    pa.array(n),
+                ],
+                names=["is_word", "key", "n", "used"],
+            )
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of every word (by hash) and every byte gram in a column of texts."""
+    """Occurrences of words (by hash) and byte grams in ``texts`` (text, taught).
+
+    ``n`` counts the taught rows and ``used`` all rows. Words are those of taught
+    rows, grams those of all.
+    """
     return (
-        texts.mapInArrow(_corpus_counts, "is_word boolean, key long, n long")
+        texts.mapInArrow(_corpus_counts, "is_word boolean, key long, n long, used long")
         .groupBy("is_word", "key")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
+    )
+
+
+def arc_costs(grams: DataFrame) -> DataFrame:
+    """Log2-probability (``bits``) of each gram's last byte, from the counts ``n`` of all grams."""
+    short, n = _keys_and_counts(grams.groupBy(F.col("key").bitwiseAND(SHORT_GRAM).alias("key")).agg(F.sum("n").alias("n")))
+    shorter = gram_probabilities(short, n, np.full(len(short), 1 / 256), range(SHORT + 1))
+
+    def costs(part: pa.Table) -> pa.Table:
+        keys = part["key"].to_numpy().view(np.uint64)
+        below = shorter[np.searchsorted(short, keys & np.uint64(SHORT_GRAM))]
+        found = gram_probabilities(keys, part["n"].to_numpy(), below, range(SHORT + 1, ORDER + 1))
+        return pa.table({"key": part["key"], "used": part["used"], "bits": np.log2(found).astype(np.float32)})
+
+    ending = F.shiftright("key", 8).bitwiseAND(SHORT_GRAM)
+    return (
+        grams.select("key", "n", "used", F.pmod(F.xxhash64(ending), F.lit(PARTS)).alias("part"))
+        .groupBy("part")
+        .applyInArrow(costs, "key long, used long, bits float")
     )
 
 
@@ -63,10 +96,23 @@ def _keys_and_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return summed(keys, table["n"].to_numpy())
 
 
-def _token_log2(symbols: np.ndarray, starts: np.ndarray, automaton) -> np.ndarray:
-    """Log2-probability of each token by its bytes: what begins a row, then each word and what ends it."""
-    begins = np.flatnonzero(np.concatenate([[True], (symbols[:-1] == END) | (symbols[:-1] == 32)])) if len(symbols) else starts[:0]
-    return automaton.log2(symbols, np.append(begins, len(symbols)))[:, 0]
+def _token_log2(symbols: np.ndarray, arcs: GramTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log2-probability of each token by its bytes: what begins a row, then each word and what ends it.
+
+    Grams that ``arcs`` lacks are left out, and returned with the token of each.
+    """
+    begins = np.ones(len(symbols), bool)
+    begins[1:] = (symbols[:-1] == END) | (symbols[:-1] == 32)
+    bits, grams, tokens = np.zeros(np.count_nonzero(begins)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    before = 0
+    for a, window in gram_blocks(symbols, ORDER):
+        token = np.cumsum(begins[a : a + len(window)]) + (before - 1)
+        found, lacking = arcs.find(window)
+        first, before = max(before - 1, 0), int(token[-1]) + 1
+        bits[first:before] += np.bincount(token - first, found, before - first)
+        grams.append(window[lacking])
+        tokens.append(token[lacking])
+    return bits, np.concatenate(grams), np.concatenate(tokens)
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -85,18 +131,18 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    taught = docs.where(training).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    ends = taught.count()
-    counts = corpus_counts(taught).checkpoint()
-    by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
+    taught = F.coalesce(training, F.lit(False))
+    ends = docs.where(taught).count()
+    counts = corpus_counts(docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), taught.alias("taught"))).checkpoint()
+    by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.sum("used").alias("used"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
     words = by_kind[True] if True in by_kind else {"n": 0, "distinct": 0, "once": 0}
-    n_bytes = by_kind[False]["n"] if False in by_kind else 0
+    n_bytes = by_kind[False]["used"] if False in by_kind else 0
     total, distinct = words["n"] + ends, words["distinct"] + (ends > 0)
 
-    # The counts of every context are sums of its grams', so grams are pruned by
-    # their share at the longest context only, far below the share a state needs.
-    grams = _keys_and_counts(counts.where(~F.col("is_word") & (F.col("n") >= LEAST_GRAM_SHARE / 50 * n_bytes)))
-    automaton = compile_contexts([grams], ORDER, LEAST_GRAM_SHARE)
+    costs = arc_costs(counts.where(~F.col("is_word"))).checkpoint()
+    common_gram = F.col("used") >= LEAST_GRAM_SHARE * n_bytes
+    sent = costs.where(common_gram).select("key", "bits").toArrow()
+    arcs = GramTable(sent["key"].to_numpy().view(np.uint64), sent["bits"].to_numpy())
     frequent = F.col("n") >= LEAST_WORD_SHARE * total
     common, common_n = _keys_and_counts(counts.where(F.col("is_word") & frequent))
     # One imagined new word and one imagined old one keep both shares above 0.
@@ -104,7 +150,10 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     known_word = float(np.log2(1 - (words["once"] + 1) / (words["n"] + 2)))
     denominator = float(np.log10(total + distinct + 1))
 
-    @F.arrow_udf("n_tokens long, n_common long, common_sum double, rare array<struct<key:long,bits:double>>, bits double")
+    @F.arrow_udf(
+        "n_tokens long, n_common long, common_sum double, bits double, "
+        "rare array<struct<word:long,bits:double>>, rare_grams array<struct<key:long,word:long>>"
+    )
     def scored(texts: pa.Array) -> pa.Array:
         data, starts = text_bytes(texts)
         hashes, first = word_hashes(data, starts)
@@ -114,7 +163,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         upto = np.concatenate([[0.0], np.cumsum(part)])
         known_upto = np.concatenate([[0], np.cumsum(known)])
         rare_first = first - known_upto[first]
-        bits = _token_log2(*spaced_words(data, starts, END), automaton)
+        bits, grams, token = _token_log2(spaced_words(data, starts, END)[0], arcs)
         is_word = np.ones(len(bits), bool)
         is_word[first[:-1] + np.arange(len(texts))] = False
         is_rare = is_word.copy()
@@ -122,16 +171,21 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         rare_bits = bits[is_rare]
         bits = np.where(is_rare, 0.0, bits + known_word * is_word)
         bits_upto = np.concatenate([[0.0], np.cumsum(bits)])[first + np.arange(len(first))]
-        rare = pa.StructArray.from_arrays([pa.array(hashes[~known].view(np.int64)), pa.array(rare_bits)], ["key", "bits"])
+        rare = pa.StructArray.from_arrays([pa.array(hashes[~known].view(np.int64)), pa.array(rare_bits)], ["word", "bits"])
+        # Each rare gram goes with its word, if that is rare too: unknown words don't count by their bytes.
+        word = pa.array(hashes[np.maximum(np.cumsum(is_word)[token] - 1, 0)].view(np.int64) if len(hashes) else np.zeros(len(token), np.int64), mask=~is_rare[token])
+        gram = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), word], ["key", "word"])
+        gram_first = np.searchsorted(token, first + np.arange(len(first)))
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.diff(first) + 1),
                 pa.array(np.diff(known_upto[first])),
                 pa.array(np.diff(upto[first])),
-                pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), rare),
                 pa.array(np.diff(bits_upto)),
+                pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), rare),
+                pa.ListArray.from_arrays(pa.array(gram_first, pa.int32()), gram),
             ],
-            ["n_tokens", "n_common", "common_sum", "rare", "bits"],
+            ["n_tokens", "n_common", "common_sum", "bits", "rare", "rare_grams"],
         )
 
     others = [c for c in docs.columns if c != text]
@@ -140,14 +194,27 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         .select("row", "s.*", F.monotonically_increasing_id().alias("row_id"))
         .checkpoint()
     )
+    gram_bits = (
+        rows.select("row_id", F.inline("rare_grams"))
+        .join(costs.where(~common_gram).select("key", "bits"), "key")
+        .groupBy("row_id", "word")
+        .agg(F.sum("bits").alias("bits"))
+    )
+    parts = rows.select("row_id", F.inline("rare"), F.lit(True).alias("is_word")).unionByName(
+        gram_bits.withColumn("is_word", F.lit(False))
+    )
+    # Grams of common words have no word to look up; the row's number spreads them over the tasks.
     rare = (
-        rows.select("row_id", F.inline("rare"))
+        parts.withColumn("key", F.coalesce("word", "row_id"))
         .join(counts.where(F.col("is_word") & ~frequent).select("key", "n"), "key", "left")
         .groupBy("row_id")
         .agg(
-            F.count("n").alias("n_rare"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"),
-            F.sum(F.when(F.col("n").isNull(), unknown).otherwise(F.col("bits") + known_word)).alias("rare_bits"),
+            F.count(F.when(F.col("is_word"), F.col("n"))).alias("n_rare"),
+            F.sum(F.when(F.col("is_word"), F.log10(F.col("n") + 1))).alias("rare_sum"),
+            F.sum(
+                F.when(F.col("word").isNotNull() & F.col("n").isNull(), F.when(F.col("is_word"), unknown).otherwise(0.0))
+                .otherwise(F.col("bits") + F.when(F.col("is_word"), known_word).otherwise(0.0))
+            ).alias("rare_bits"),
         )
     )
     end = float(np.log10(ends + 1))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from jobscope.llm import scoring
 from jobscope.llm.dedup import near_duplicates
 from jobscope.llm.mixing import mix_sources, plan_mix
 from jobscope.llm.neighbours import nearest
@@ -77,6 +78,50 @@ def test_scores(documents, odd_docs, no_docs):
     assert score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
+def log10_by_bytes(taught, texts):
+    """Each text's log10-probability, from plain counts of every context of up to five bytes."""
+    follows, vocabulary = {}, Counter(w for t in taught for w in words(t))
+    for t in taught:
+        data = "".join(" " + w for w in words(t)).encode() + b"\0"
+        for i, byte in enumerate(data):
+            before = b"\0" + data[:i]
+            for depth in range(min(5, i + 1) + 1):
+                follows.setdefault(before[len(before) - depth :], Counter())[byte] += 1
+    sums = {c: (sum(n.values()), len(n)) for c, n in follows.items()}
+    new = (sum(n == 1 for n in vocabulary.values()) + 1) / (sum(vocabulary.values()) + 2)
+    for t in texts:
+        data = "".join(" " + w for w in words(t)).encode() + b"\0"
+        logs = []
+        for i, byte in enumerate(data):
+            before, p = b"\0" + data[:i], 1 / 256
+            for depth in range(min(5, i + 1) + 1):
+                context = before[len(before) - depth :]
+                if context in sums:
+                    total, novel = sums[context]
+                    p = (follows[context][byte] + novel * p) / (total + novel)
+            logs.append(math.log10(p))
+        score, at = logs[0], 1
+        for w in words(t):
+            end = at + len(w.encode()) + 1
+            score += sum(logs[at:end]) + math.log10(1 - new) if w in vocabulary else math.log10(new)
+            at = end
+        yield score
+
+
+@pytest.mark.parametrize("sent", [None, 1e-3])
+def test_rare_grams_count_in_scores(spark, documents, odd_texts, monkeypatch, sent):
+    if sent:  # most grams and words then meet their counts in joins
+        monkeypatch.setattr(scoring, "LEAST_GRAM_SHARE", sent)
+        monkeypatch.setattr(scoring, "LEAST_WORD_SHARE", sent)
+    # Made up: a small language beside a corpus that is mostly another one.
+    small = ["þetta er lítið mál sem fáir skrifa", "fáir skrifa þetta mál"]
+    texts = [r["text"] for r in documents.select("text").limit(300).collect()] + small + list(odd_texts.values())
+    rows = [(i, t, i % 7 != 2) for i, t in enumerate(texts)]
+    found = score_texts(spark.createDataFrame(rows, "id long, text string, taught boolean").repartition(3), F.col("taught")).collect()
+    want = list(log10_by_bytes([t for _, t, taught in rows if taught], texts))
+    assert {r["id"]: r["score"] for r in found} == {i: pytest.approx(x, rel=1e-5) for i, x in enumerate(want)}
+
+
 def targets_by_rounds(sizes, weights, total):
     """Shares ``total`` by weight, and what a source can't take among the others, again and again."""
     taken, left, open_ = {s: 0.0 for s in sizes}, total * sum(sizes.values()), set(sizes)
