@@ -1,7 +1,7 @@
 """Cleaning texts line by line, and rejecting those that lose too much.
 
-Each line is judged first: navigation (links or menu entries side by side),
-boilerplate phrases, symbols in place of words, and short lines that do not end
+Each line is judged first: navigation (links or short menu entries side by side),
+little more than boilerplate phrases, symbols in place of words, and short lines that do not end
 like a sentence. Failing lines are removed. A document is kept if enough of its
 text is left and if it passes the plain rules on length and repetition.
 
@@ -31,6 +31,10 @@ BOILERPLATE = (
     "terms of service",
     "terms of use",
 )
+#: A line is boilerplate if such phrases make up this share of its characters.
+LEAST_BOILERPLATE = 0.25
+#: Menu entries have up to so many words on average.
+ENTRY_WORDS = 5
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 #: Share of the words that must be left after the removal of lines.
@@ -66,13 +70,25 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
+def _is_menu(line: Column) -> Column:
+    """Whether a line is short entries with marks between them; guillemets in pairs are quotations."""
+
+    def short_entries(marks: str) -> Column:
+        entries = F.regexp_count(line, F.lit(f"[{marks}]")) + 1
+        return line.rlike(f"[{marks}].*[{marks}]") & (
+            F.regexp_count(line, F.lit(rf"[^\x20\x09-\x0D{marks}]+")) <= ENTRY_WORDS * entries
+        )
+
+    return F.when(line.rlike("[«‹]"), short_entries("|•")).otherwise(short_entries("|•»›"))
+
+
 def _line_fails(line: Column) -> Column:
     """Whether a line with words is page furniture rather than text."""
     low = F.lower(line)
     phrases = "|".join(BOILERPLATE)
     return (
-        line.rlike(r"[|»›•].*[|»›•]")
-        | low.rlike(phrases)
+        _is_menu(line)
+        | (low.rlike(phrases) & (F.length(F.regexp_replace(low, phrases, "")) <= (1 - LEAST_BOILERPLATE) * F.length(low)))
         | line.rlike(r"^[^\p{L}]*$")
         | (~line.rlike(r"[.!?…:;\"”»)]\s*$") & ~line.rlike(rf"(?:{WORD}\s+){{3}}{WORD}"))
     )

@@ -99,6 +99,19 @@ def test_page_furniture_is_removed(spark):
     assert rows[1]["kept"] is False
 
 
+def test_long_lines_of_text_stay(spark):
+    # Made-up texts of one line each: quotations, and phrases that menus have too.
+    filler = " ".join(f"word{i} and{i}" for i in range(30))
+    texts = [
+        f"Il a dit « oui » puis « non » avant de partir, {filler}.",
+        f"Er sagte »ja«, sie sagte »nein«, {filler}.",
+        f"You can sign up at the town hall, whose privacy policy is on the wall, {filler}.",
+        f"The list has • one long entry {filler} • and another one.",
+    ]
+    rows = judge_texts(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [(r["clean_text"], r["kept"]) for r in rows] == [(t, True) for t in texts]
+
+
 def test_url_rules(spark):
     rules = [
         ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/e", "allow"), ("Example.ORG", "/es/", "allow"),
