@@ -4,6 +4,8 @@
 through ``STAGES``. Each stage takes (spark, docs, location) and its result is stored
 as Parquet in the shared folder before the next one reads it, so a lost executor
 never costs more than a stage. All but the last return the columns of the documents.
+Spark reads stored files in any order, so the last stage says where each row stood:
+sort by ``position`` to train.
 
 Every stage accepts empty tables, nulls in any column and repeated rows; what it does
 with them is said in the operator it calls.
@@ -11,7 +13,8 @@ with them is said in the operator it calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.llm.dedup import near_duplicates
@@ -56,8 +59,25 @@ def in_training_order(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Token ids of each document."""
-    return docs.select("doc_id", "source", "lang", encode_pieces("text").alias("piece_ids"))
+    """Token ids of each document, and its ``position`` in the order in which ``docs`` were written."""
+    return docs.select("doc_id", "source", "lang", encode_pieces("text").alias("piece_ids"), written_place(docs).alias("position"))
+
+
+def written_place(docs: DataFrame) -> Column:
+    """Sorts the rows of stored files as they were when Spark wrote them.
+
+    Spark numbers its files by task, and by file where a task writes several.
+    Rows that come from no file stand in the order of their partitions.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        task, file, row = F.lit(0), F.lit(0), F.monotonically_increasing_id()
+    else:
+        name = F.col("_metadata.file_name")
+        task, file = F.regexp_extract(name, r"^part-(\d+)", 1), F.regexp_extract(name, r"-c(\d+)\.", 1)
+        row = F.col("_metadata.row_index")
+    return F.struct(task.try_cast("long").alias("task"), file.try_cast("long").alias("file"), row.alias("row"))
 
 
 STAGES = [

@@ -182,3 +182,17 @@ def test_pipeline_stages(spark, odd_docs, no_docs, documents, sf001):
             if name != "pieces":
                 assert docs.columns == before.columns
         assert "piece_ids" in docs.columns
+
+
+def test_training_order_survives_storage(spark, documents, sf001, tmp_path):
+    stages = dict(corpus_pipeline.STAGES)
+    ordered = stages["source mix"](spark, documents.limit(400), sf001).select("*").checkpoint()
+    want = [r["doc_id"] for r in ordered.select("doc_id").collect()]
+    # Files of very different sizes, which Spark reads largest first.
+    sizes = [0, 5, 10, 200, 210, len(want)]
+    numbered = ordered.rdd.zipWithIndex().map(lambda x: (sum(x[1] >= b for b in sizes[1:]), x[0]))
+    parts = numbered.partitionBy(len(sizes) - 1, int).values()
+    spark.createDataFrame(parts, ordered.schema).write.parquet(f"{tmp_path}/mix")
+    stages["pieces"](spark, spark.read.parquet(f"{tmp_path}/mix"), sf001).write.parquet(f"{tmp_path}/pieces")
+    stored = spark.read.parquet(f"{tmp_path}/pieces")
+    assert [r["doc_id"] for r in stored.orderBy("position").collect()] == want
