@@ -9,6 +9,8 @@ nothing raises under ANSI mode.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def moment(at: dt.datetime) -> Column:
+    """A zone-free timestamp, whatever the session's time zone."""
+    return F.lit(at.isoformat(" ")).cast("timestamp_ntz")
+
+
 def hms_parts(value: str | Column) -> tuple[Column, Column, Column]:
     v = _c(value)
     return (F.floor(v / 10000), F.floor(v / 100) % 100, v % 100)
@@ -61,6 +68,13 @@ def duration_seconds(value: str | Column) -> Column:
     return (h * 3600 + m * 60 + s).cast("bigint")
 
 
+def second_of_day(value: str | Column) -> Column:
+    """Seconds since midnight of an ``hhmmss`` time of day, NULL if there is no such time."""
+    h, m, s = hms_parts(value)
+    real = (_c(value) >= 0) & (h < 24) & (m < 60) & (s < 60)
+    return F.when(real, duration_seconds(value))
+
+
 def day_start(value: str | Column) -> Column:
     """Midnight of a ``yyyymmdd`` integer as a local timestamp, NULL if no such day."""
     v = _c(value)
@@ -80,6 +94,12 @@ def calendar_date(value: str | Column) -> Column:
     return F.to_date(day_start(value))
 
 
+def date_number(day: str | Column) -> Column:
+    """The ``yyyymmdd`` integer of a date or timestamp."""
+    d = _c(day)
+    return F.year(d) * 10000 + F.month(d) * 100 + F.day(d)
+
+
 def start_timestamp(date: str | Column, time: str | Column) -> Column:
     """Local timestamp of a run start from its date and time integers.
 

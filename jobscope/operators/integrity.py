@@ -189,14 +189,13 @@ def catalog_validation(cat) -> DataFrame:
     summary = history_job_summary(cat.job_history).join(
         job_keys.withColumn("_known", F.lit(True)), ["server", "job_id"], "left"
     )
-    parts += [
-        _per_server(summary, "repeated_history", F.col("stored_rows") - F.col("distinct_rows")),
-        _per_server(summary, "undated_history", F.col("undated_rows")),
-        _per_server(
-            summary, "unknown_job_history",
-            F.when(F.col("_known").isNull(), F.col("distinct_rows")).otherwise(F.lit(0)),
-        ),
-    ]
+    rules = {
+        "repeated_history": F.sum(F.col("stored_rows") - F.col("distinct_rows")),
+        "undated_history": F.sum("undated_rows"),
+        "unknown_job_history": F.sum(F.when(F.col("_known").isNull(), F.col("distinct_rows")).otherwise(0)),
+    }
+    counted = summary.groupBy("server").agg(*[total.cast("bigint").alias(rule) for rule, total in rules.items()])
+    parts.append(counted.unpivot("server", list(rules), "rule", "violations"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -197,3 +197,37 @@ def server_busy_hours(history: DataFrame) -> DataFrame:
     )
 
 
+def failure_incidents(history: DataFrame, gap_seconds: int = 900) -> DataFrame:
+    """Failed runs of a server that end at most ``gap_seconds`` apart, as one incident each.
+
+    Failures are first grouped within each clock hour, where a group has its first and
+    last moment. Groups are then joined across hours, so only they meet per server.
+    """
+    failed = run_intervals(history.where(F.col("run_status") == 0)).select("server", "job_id", F.col("end").alias("at"))
+    failed = failed.withColumn("_hour", hour_start("at"))
+
+    def numbered(rows: DataFrame, keys: list[str], first: str, last: str, name: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(first)
+        pause = F.timestamp_diff("SECOND", F.lag(last).over(order), F.col(first)) > gap_seconds
+        rows = rows.withColumn("_new", F.coalesce(pause, F.lit(False)).cast("int"))
+        return rows.withColumn(name, F.sum("_new").over(order)).drop("_new")
+
+    group = ["server", "_hour", "_group"]
+    jobs = (
+        numbered(failed, ["server", "_hour"], "at", "at", "_group")
+        .groupBy(*group, "job_id")
+        .agg(F.min("at").alias("_first"), F.max("at").alias("_last"), F.count(F.lit(1)).alias("_failures"))
+    )
+    groups = jobs.groupBy(*group).agg(F.min("_first").alias("_begin"), F.max("_last").alias("_end"))
+    incidents = numbered(groups, ["server"], "_begin", "_end", "_incident").select(*group, "_incident")
+    return (
+        jobs.join(incidents, group)
+        .groupBy("server", "_incident")
+        .agg(
+            F.min("_first").alias("started_at"),
+            F.max("_last").alias("ended_at"),
+            F.sum("_failures").alias("failures"),
+            F.countDistinct("job_id").alias("jobs"),
+        )
+        .drop("_incident")
+    )

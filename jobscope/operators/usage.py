@@ -314,3 +314,30 @@ def similar_commands(steps: DataFrame, threshold_tenths: int = 9) -> DataFrame:
         .where(F.col("_inter") * 10 >= F.col("_union") * t)
         .select("command_a", "command_b", (F.col("_inter") / F.col("_union")).alias("jaccard"))
     )
+
+
+# The name after EXEC or EXECUTE; a return variable with its equals sign is skipped.
+PROCEDURE = (
+    r"""(?i)(?<![\p{L}\p{N}_])exec(?:ute)?(?=\s+(?:@[^\s'",;()=]+\s*=\s*)?+(?!@)([^\s'",;()]+))"""
+)
+# The server in a network path such as \\\\host\\share.
+FILE_HOST = r"""\\\\(?=([\p{L}\p{N}._-]+)\\)"""
+
+
+def command_dependencies(steps: DataFrame) -> DataFrame:
+    """Stored procedures and file servers that each step's command names, with the number of uses.
+
+    Procedures are looked for in T-SQL steps only. Comments and quoted text count.
+    """
+
+    def named(kind: str, pattern: str):
+        found = F.regexp_extract_all("command", F.lit(pattern), F.lit(1))
+        return F.transform(found, lambda name: F.struct(F.lit(kind).alias("kind"), F.lower(name).alias("reference")))
+
+    procedures = F.when(F.col("subsystem") == "TSQL", named("procedure", PROCEDURE)).otherwise(F.array())
+    return (
+        steps.where(F.col("command").isNotNull())
+        .select("server", "job_id", "step_id", F.explode(F.concat(procedures, named("host", FILE_HOST))).alias("_named"))
+        .groupBy("server", "job_id", "step_id", "_named.kind", "_named.reference")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )

@@ -29,6 +29,9 @@ PLAN_MODULES = (
     "jobscope.plans.storage",
     "jobscope.plans.insights",
     "jobscope.plans.fleet",
+    "jobscope.plans.planning",
+    "jobscope.plans.refresh",
+    "jobscope.plans.retention",
     "jobscope.streaming.history",
 )
 

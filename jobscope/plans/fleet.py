@@ -8,67 +8,80 @@ applying the same snapshot twice leaves the same catalog.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from jobscope.sources.catalog import Catalog
+from jobscope.plans.reports import in_report_order, report_frames
+from jobscope.sources.catalog import TABLE_NAMES, Catalog, check_schema, stored_schema
+from jobscope.sources.published import publish
 from jobscope.sources.schemas import SCHEMAS
 from jobscope.sources.sinks import read_table_back, write_table
 
 FLEET_TABLES = ("jobs", "job_steps", "schedules", "job_schedules", "categories", "operators", "proxies")
 
-# Characters that are percent-encoded in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
-
-
-def partition_folder(column: str, value: str) -> str:
-    """The folder name Spark uses for one partition value."""
-    text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
-    return f"{column}={text}"
+# Tells catalog rows from the row that a merge leaves for a server without any.
+IS_ROW = "_is_row"
 
 
 def store_fleet_catalog(cat: Catalog, path: str, tables: Iterable[str] = FLEET_TABLES) -> None:
     """Write a whole fleet catalog, replacing what was stored."""
     for name in tables:
-        write_table(cat.table(name), f"{path}/{name}", ("server",), replace="all")
+        write_table(cat.table(name).withColumn(IS_ROW, F.lit(True)), f"{path}/{name}", ("server",), replace="all")
 
 
 def read_fleet_catalog(spark: SparkSession, path: str, tables: Iterable[str] = FLEET_TABLES) -> Catalog:
-    return Catalog.of(**{name: read_table_back(spark, f"{path}/{name}", SCHEMAS[name]) for name in tables})
+    def stored(name: str) -> DataFrame:
+        schema = StructType([*SCHEMAS[name].fields, StructField(IS_ROW, BooleanType())])
+        return read_table_back(spark, f"{path}/{name}", schema).where(IS_ROW).drop(IS_ROW)
 
+    return Catalog.of(**{name: stored(name) for name in tables})
 
-def merge_snapshot(spark: SparkSession, path: str, snapshot: Catalog, tables: Iterable[str] = FLEET_TABLES) -> None:
+
+def merge_snapshot(path: str, snapshot: Catalog, tables: Iterable[str] = FLEET_TABLES) -> None:
     """Replace, in every table, the rows of the servers present in ``snapshot``.
 
-    A snapshot server with no rows in some table ends with no rows there: its
-    partition of that table is overwritten with an empty file.
+    Only those servers' partitions are written. Each also gets one marked row, so a
+    server that has no rows left in some table still replaces its partition there.
     """
     tables = list(tables)
-    servers = None
-    for name in tables:
-        part = snapshot.table(name).select("server")
-        servers = part if servers is None else servers.unionByName(part)
-    snapshot_servers = {r.server for r in servers.distinct().collect()}
+    servers = reduce(DataFrame.unionByName, [snapshot.table(name).select("server") for name in tables]).distinct()
     for name in tables:
-        rows = snapshot.table(name)
-        write_table(rows, f"{path}/{name}", ("server",), replace="partitions")
-        present = {r.server for r in rows.select("server").distinct().collect()}
-        columns = [f for f in SCHEMAS[name].fields if f.name != "server"]
-        for server in sorted(snapshot_servers - present):
-            empty = spark.createDataFrame([], SCHEMAS[name]).select(*[c.name for c in columns])
-            empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}/{partition_folder('server', server)}")
+        rows = snapshot.table(name).withColumn(IS_ROW, F.lit(True))
+        marks = servers.withColumn(IS_ROW, F.lit(False))
+        write_table(rows.unionByName(marks, allowMissingColumns=True), f"{path}/{name}", ("server",), replace="partitions")
 
 
 def fleet_row_counts(spark: SparkSession, path: str, tables: Iterable[str] = FLEET_TABLES) -> DataFrame:
     """Rows per table and server of a stored fleet catalog."""
-    out = None
-    for name in tables:
-        counts = (
-            read_table_back(spark, f"{path}/{name}", SCHEMAS[name])
-            .groupBy("server")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), "server", "rows")
-        )
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    stored = read_fleet_catalog(spark, path, tables)
+    counts = [
+        stored.table(name).groupBy("server").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "server", "rows")
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_server_catalogs(spark: SparkSession, folder: str) -> Catalog:
+    """One fleet catalog from the catalogs of single servers.
+
+    Collectors put each server's tables below ``<table>/server=<name>``, without a column
+    for the server. One scan per table reads those of all servers and stamps each row with
+    the name of its folder, so the plan doesn't grow with the fleet. ``principals`` has no server.
+    """
+
+    def scan(name: str) -> DataFrame:
+        harvested = StructType([field for field in SCHEMAS[name].fields if field.name != "server"])
+        check_schema(name, stored_schema(spark, name, f"{folder}/{name}"), harvested)
+        return read_table_back(spark, f"{folder}/{name}", SCHEMAS[name])
+
+    return Catalog(opener=scan)
+
+
+def combine_server_catalogs(spark: SparkSession, folder: str, path: str) -> dict[str, DataFrame]:
+    """Store the fleet catalog of all servers below ``folder``, and publish the three reports over it."""
+    harvest = read_server_catalogs(spark, folder)
+    stored = publish(spark, f"{path}/catalog", {name: harvest.table(name) for name in TABLE_NAMES})
+    return in_report_order(publish(spark, f"{path}/reports", report_frames(Catalog.of(**stored))))

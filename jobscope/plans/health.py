@@ -4,23 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from jobscope.operators import history as hist
 from jobscope.operators import integrity as ig
 from jobscope.operators import stepgraph as sg
 from jobscope.session import source_dir
 from jobscope.sources.catalog import load_catalog
-from jobscope.sources.sinks import read_table_back, write_table
-
-# Stored violation counts; the schema is given so server names stay text.
-VALIDATION_SCHEMA = StructType(
-    [
-        StructField("server", StringType(), True),
-        StructField("rule", StringType(), True),
-        StructField("violations", LongType(), True),
-    ]
-)
+from jobscope.sources.published import publish
 
 
 def orphan_steps(spark: SparkSession, location: str) -> DataFrame:
@@ -66,9 +56,7 @@ def notification_gaps(spark: SparkSession, location: str) -> DataFrame:
 def catalog_validation(spark: SparkSession, location: str) -> DataFrame:
     """Integrity violations per server and rule, stored as a table partitioned by server."""
     table = ig.catalog_validation(load_catalog(spark, location))
-    path = source_dir(spark, "quality/catalog_validation", location)
-    write_table(table, path, ("server",), replace="all")
-    return read_table_back(spark, path, VALIDATION_SCHEMA)
+    return publish(spark, source_dir(spark, "quality", location), {"catalog_validation": table})["catalog_validation"]
 
 
 def fleet_status_summary(spark: SparkSession, location: str) -> DataFrame:

@@ -20,7 +20,7 @@ from jobscope.operators import schedules as sc
 from jobscope.operators import steps as stp
 from jobscope.session import source_dir
 from jobscope.sources.catalog import Catalog, load_catalog
-from jobscope.sources.sinks import read_table_back, write_table
+from jobscope.sources.published import publish
 
 
 def _schema(names_types):
@@ -189,35 +189,46 @@ def schedule_report_frame(cat: Catalog, details: bool = False) -> DataFrame:
     return rows.orderBy("server", "job_name", "frequency_code", "_name_raw").drop("frequency_code", "_name_raw")
 
 
-def _stored(spark: SparkSession, location: str, report: DataFrame, name: str, schema: StructType) -> DataFrame:
-    path = source_dir(spark, f"reports/{name}", location)
-    write_table(report, path, ("server",), replace="all")
-    return read_table_back(spark, path, schema)
+def in_report_order(reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored job, step and schedule reports in the order in which people read them."""
+    order = {
+        "job_report": ["server", "job_name"],
+        "step_report": ["server", "job_name", "step_number"],
+        "schedule_report": ["server", "job_name", "frequency_code", "schedule_name"],
+    }
+    return {name: rows.orderBy(*order[name]).drop("frequency_code") for name, rows in reports.items()}
+
+
+def report_frames(cat: Catalog) -> dict[str, DataFrame]:
+    """The three reports as they are stored.
+
+    The schedule report keeps the numeric frequency code, which gives its order.
+    """
+    return {
+        "job_report": job_report_frame(cat),
+        "step_report": step_report_frame(cat),
+        "schedule_report": schedule_report_rows(cat).drop("_name_raw"),
+    }
+
+
+def _published(spark: SparkSession, location: str, name: str) -> DataFrame:
+    report = {name: report_frames(load_catalog(spark, location))[name]}
+    return in_report_order(publish(spark, source_dir(spark, f"reports/{name}", location), report))[name]
 
 
 def job_report(spark: SparkSession, location: str) -> DataFrame:
     """Fleet job inventory, stored as a table partitioned by server, in server and job order."""
-    report = job_report_frame(load_catalog(spark, location))
-    return _stored(spark, location, report, "job_report", JOB_REPORT_SCHEMA).orderBy("server", "job_name")
+    return _published(spark, location, "job_report")
 
 
 def step_report(spark: SparkSession, location: str) -> DataFrame:
     """Fleet step inventory, stored as a table partitioned by server, in job and step order."""
-    report = step_report_frame(load_catalog(spark, location))
-    return _stored(spark, location, report, "step_report", STEP_REPORT_SCHEMA).orderBy(
-        "server", "job_name", "step_number"
-    )
+    return _published(spark, location, "step_report")
 
 
 def schedule_report(spark: SparkSession, location: str) -> DataFrame:
-    """Schedule listing: stored as a table partitioned by server; returned in report order.
-
-    The order uses the numeric frequency code, which is not a report column, so the
-    returned rows are the computed ones, and the table holds the same without it.
-    """
-    report = schedule_report_frame(load_catalog(spark, location))
-    _stored(spark, location, report, "schedule_report", SCHEDULE_REPORT_SCHEMA)
-    return report
+    """Schedule listing, stored as a table partitioned by server, in report order."""
+    return _published(spark, location, "schedule_report")
 
 
 def step_report_details(spark: SparkSession, location: str) -> DataFrame:

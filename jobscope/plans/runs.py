@@ -178,3 +178,8 @@ def concurrent_runs_peak(spark: SparkSession, location: str) -> DataFrame:
 def server_busy_hours(spark: SparkSession, location: str) -> DataFrame:
     """Per server and clock hour, seconds of job execution inside that hour."""
     return sq.server_busy_hours(_history(spark, location))
+
+
+def failure_incidents(spark: SparkSession, location: str, gap_seconds: int = 900) -> DataFrame:
+    """Job failures that follow closely on each other on a server, grouped into incidents."""
+    return sq.failure_incidents(_history(spark, location), gap_seconds)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jobscope.operators import quality
 from jobscope.operators.history import distinct_runs
 from jobscope.plans import reports
-from jobscope.session import shared_dir, source_dir, stable_dir
+from jobscope.session import shared_dir, source_dir
 from jobscope.sources.catalog import TABLE_NAMES, Catalog, load_catalog
+from jobscope.sources.published import publish
 from jobscope.sources.schemas import KEYS, SCHEMAS
 from jobscope.sources.sinks import read_table_back, write_table
 
@@ -49,21 +52,23 @@ def catalog_load(spark: SparkSession, location: str) -> DataFrame:
 def matches_per_server(computed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per server: rows stored and whether stored rows equal computed rows as a multiset.
 
-    ``exceptAll`` compares whole rows, so NULL and '' stay different and
-    timestamps are compared to the microsecond.
+    Rows are compared by a hash of all values and of which ones are NULL, so '' and
+    NULL stay different, and timestamps count to the microsecond. Only the hashes move.
     """
-    diff = computed.exceptAll(stored).unionByName(stored.exceptAll(computed))
-    bad = diff.groupBy("server").agg(F.count(F.lit(1)).alias("_bad"))
-    counts = stored.groupBy("server").agg(F.count(F.lit(1)).alias("rows"))
-    servers = computed.select("server").unionByName(stored.select("server")).distinct()
-    return (
-        servers.join(counts, ["server"], "left")
-        .join(bad, ["server"], "left")
-        .select(
-            "server",
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-            F.col("_bad").isNull().alias("matches"),
-        )
+
+    def hashed(rows: DataFrame, side: int) -> DataFrame:
+        columns = sorted(rows.columns)
+        row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+        return rows.select("server", row.alias("_row"), F.lit(side).alias("_side"))
+
+    per_row = (
+        hashed(computed, -1)
+        .unionByName(hashed(stored, 1))
+        .groupBy("server", "_row")
+        .agg(F.sum("_side").alias("_surplus"), F.count_if(F.col("_side") == 1).alias("_stored"))
+    )
+    return per_row.groupBy("server").agg(
+        F.sum("_stored").alias("rows"), F.every(F.col("_surplus") == 0).alias("matches")
     )
 
 
@@ -73,22 +78,11 @@ def report_snapshot_write(spark: SparkSession, location: str) -> DataFrame:
     Each report is checkpointed once (to the shared checkpoint folder), so
     writing and comparing do not recompute it from history.
     """
-    cat = load_catalog(spark, location)
     shared_dir(spark)
-    built = {
-        "job_report": (reports.job_report_frame(cat), reports.JOB_REPORT_SCHEMA),
-        "step_report": (reports.step_report_frame(cat), reports.STEP_REPORT_SCHEMA),
-        "schedule_report": (reports.schedule_report_frame(cat), reports.SCHEDULE_REPORT_SCHEMA),
-    }
-    out = None
-    for name, (frame, schema) in built.items():
-        computed = frame.checkpoint(eager=True)
-        path = stable_dir(spark, f"snapshots/{name}")
-        write_table(computed, path, ("server",), replace="all")
-        stored = read_table_back(spark, path, schema)
-        part = matches_per_server(computed, stored).select(F.lit(name).alias("report"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    built = {name: rows.checkpoint() for name, rows in reports.report_frames(load_catalog(spark, location)).items()}
+    stored = publish(spark, source_dir(spark, "snapshots", location), built)
+    parts = [matches_per_server(built[name], stored[name]).select(F.lit(name).alias("report"), "*") for name in built]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_run_month(history: DataFrame) -> DataFrame:
@@ -108,44 +102,42 @@ def write_history_by_month(history: DataFrame, path: str) -> None:
     write_table(with_run_month(distinct_runs(history)), path, ("server", "run_month"), replace="partitions")
 
 
+def written_partitions(spark: SparkSession, path: str, history: DataFrame) -> DataFrame:
+    """Rows and greatest id of the stored partitions that ``history`` has rows for.
+
+    The table may hold partitions of earlier runs, which a new one leaves in place.
+    Only folders of the months in ``history`` are read: a few values, which the filter
+    names one by one.
+    """
+    touched = with_run_month(history).select("server", "run_month").distinct()
+    months = [row.run_month for row in touched.select("run_month").distinct().collect()]
+    stored = read_table_back(spark, path, extended(SCHEMAS["job_history"], ("run_month", IntegerType())))
+    return (
+        stored.where(F.col("run_month").isin(months))
+        .join(touched, ["server", "run_month"], "left_semi")
+        .groupBy("server", "run_month")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("instance_id").alias("max_instance_id"))
+    )
+
+
 def history_partitioned_write(spark: SparkSession, location: str) -> DataFrame:
     """Store de-duplicated history by server and run month; summarise the partitions written.
 
-    The table may hold partitions of earlier runs over other inputs, which this
-    run leaves in place; the summary reads back only the ``(server, run_month)``
-    partitions present in this input (a small set, so the stored side is pruned
-    to those folders).
+    The summary is kept on its own, so it stays as it was when a later run replaces files.
     """
     history = load_catalog(spark, location).job_history
-    path = stable_dir(spark, "tables/history_by_month")
+    path = source_dir(spark, "tables/history_by_month", location)
     write_history_by_month(history, path)
-    schema = extended(SCHEMAS["job_history"], ("run_month", IntegerType()))
-    stored = read_table_back(spark, path, schema)
-    touched = with_run_month(history).select(
-        F.col("server").alias("_server"), F.col("run_month").alias("_run_month")
-    ).distinct()
-    written = stored.join(
-        touched,
-        F.col("server").eqNullSafe(F.col("_server")) & F.col("run_month").eqNullSafe(F.col("_run_month")),
-        "left_semi",
-    )
-    return written.groupBy("server", "run_month").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("instance_id").alias("max_instance_id")
-    )
+    return written_partitions(spark, path, history).checkpoint()
 
 
 def history_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """Split history into a clean table and a quarantine table with the reason of each row."""
+    """Each history row once, with ``ok`` or the reason why no report can use it.
+
+    Rows are stored by reason: the clean history is the part with the reason ``ok``, and
+    the quarantine is the rest.
+    """
     cat = load_catalog(spark, location)
-    screened = quality.with_reason(cat.job_history, cat.jobs).checkpoint(eager=True)
-    clean_path = source_dir(spark, "tables/history_clean", location)
-    held_path = source_dir(spark, "tables/history_quarantine", location)
-    write_table(screened.where(F.col("reason") == quality.OK).drop("reason"), clean_path, ("server",))
-    write_table(screened.where(F.col("reason") != quality.OK), held_path, ("server",))
-    clean = read_table_back(spark, clean_path, SCHEMAS["job_history"]).select(
-        "server", "instance_id", "job_id", F.lit(quality.OK).alias("reason")
-    )
-    held = read_table_back(spark, held_path, extended(SCHEMAS["job_history"], ("reason", StringType()))).select(
-        "server", "instance_id", "job_id", "reason"
-    )
-    return clean.unionByName(held)
+    screened = {"history": quality.with_reason(cat.job_history, cat.jobs)}
+    stored = publish(spark, source_dir(spark, "tables/screened", location), screened, ("reason", "server"))
+    return stored["history"].select("server", "instance_id", "job_id", "reason")

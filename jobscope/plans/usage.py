@@ -98,3 +98,8 @@ def job_definition_drift(spark: SparkSession, location: str) -> DataFrame:
 def similar_step_commands(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of nearly identical step commands (token Jaccard at least 0.9) across the fleet."""
     return us.similar_commands(load_catalog(spark, location).job_steps)
+
+
+def command_dependencies(spark: SparkSession, location: str) -> DataFrame:
+    """Stored procedures and file servers that each step's command uses, to see what a migration would break."""
+    return us.command_dependencies(load_catalog(spark, location).job_steps)

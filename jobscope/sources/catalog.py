@@ -46,16 +46,17 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-# Stored schemas already checked in this process, by application, format and path.
-# Reading a stored schema runs a small Spark job, so each path is checked once.
-_CHECKED: dict[tuple[str, str, str], StructType] = {}
+def stored_schema(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> StructType:
+    """The column types that all part files of a table agree on.
 
-
-def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType:
-    key = (spark.sparkContext.applicationId, fmt, path)
-    if key not in _CHECKED:
-        _CHECKED[key] = spark.read.format(fmt).load(path).schema
-    return _CHECKED[key]
+    Spark reads the files' footers in parallel. A column that only some files have counts.
+    """
+    try:
+        return spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    except Exception as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"table {name}: part files differ in their column types: {error}") from error
 
 
 def read_table(
@@ -64,7 +65,7 @@ def read_table(
     """Scan one table with its declared schema; reject stored types that differ."""
     declared = SCHEMAS[name]
     path = table_path(location, name, fmt)
-    check_schema(name, stored_schema(spark, path, fmt), declared)
+    check_schema(name, stored_schema(spark, name, path, fmt), declared)
     return spark.read.format(fmt).schema(declared).load(path).select(*declared.fieldNames())
 
 

@@ -24,6 +24,24 @@ def test_mismatched_column_type_is_rejected(spark, sf001, tmp_path):
         read_table(spark, folder, "jobs")
 
 
+def test_mismatch_in_one_part_file_is_rejected(spark, sf001, tmp_path):
+    folder = fresh(tmp_path)
+    jobs = spark.read.parquet(os.path.join(sf001, "jobs.parquet"))
+    jobs.write.parquet(f"{folder}/jobs.parquet")
+    assert read_table(spark, folder, "jobs").count() == jobs.count()
+    jobs.withColumn("enabled", F.col("enabled").cast("bigint")).write.mode("append").parquet(f"{folder}/jobs.parquet")
+    with pytest.raises(SchemaMismatch, match="part files differ"):
+        read_table(spark, folder, "jobs")
+
+
+def test_summary_reads_only_the_months_of_its_input(spark, sf001, tmp_path):
+    path = fresh(tmp_path)
+    history = spark.read.parquet(os.path.join(sf001, "job_history.parquet"))
+    storage.write_history_by_month(history, path)
+    plan = storage.written_partitions(spark, path, history.where("run_date < 20260201"))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [run_month" in plan
+
+
 def test_missing_column_is_rejected(spark, sf001, tmp_path):
     folder = fresh(tmp_path)
     spark.read.parquet(os.path.join(sf001, "operators.parquet")).drop("email_address").write.parquet(
