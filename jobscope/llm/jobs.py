@@ -13,6 +13,8 @@ from jobscope.llm.personal import KINDS, find_personal, learn_spans, listed_span
 from jobscope.llm.pieces import decode_pieces, encode_pieces
 from jobscope.llm.quality import judge_texts
 from jobscope.llm.scoring import score_texts
+from jobscope.llm.secrets import KINDS as SECRETS
+from jobscope.llm.secrets import listed, secret_spans
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -87,3 +89,12 @@ def document_groups(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest(read(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets in every document: counts of plain ones, and all spans listed, decoded ones included."""
+    found = read(spark, location, "documents").select("doc_id", secret_spans("text").alias("found"))
+    counts = [F.size(F.filter("found.plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in SECRETS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(F.col("found.plain")), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans")
+    )
