@@ -11,14 +11,18 @@ how many samples differ, most precisely where similarity is high, and sorts out
 candidates before full sets are compared.
 
 Large groups stay cheap: equal sets count once; and in each bucket of a band, every
-text is first compared with one pivot, the text that shares most buckets. Only pairs
-that are still in different groups afterwards are compared one by one. Full sets meet
-in tiles: a tile holds some texts of one group and some texts that may belong to it,
-so a set moves once for each tile and not once for each pair.
+text is first compared with one pivot, the text that shares most buckets. Only texts
+that are still in different groups afterwards are compared with each other. No list of
+pairs is ever written. Texts that may be linked form a neighbourhood, which is cut into
+tiles, and each set moves once to every cell in which two tiles meet. There, pairs are
+formed and checked, and those that are connected already are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,11 +40,8 @@ SKETCH_WORDS = 32
 #: Pairs whose sketches differ by more standard deviations than this from what the
 #: threshold allows are out.
 DEVIATIONS = 5
-#: Ids are sent to every executor up to this number (some 50 MB), and shuffled beyond.
-MOST_SENT = 2_000_000
-
-#: Shingles that each side of a tile holds, give or take one text.
-TILE_SHINGLES = 1 << 16
+#: Sketches and shingles in a tile, give or take one text.
+TILE_SKETCHES, TILE_SHINGLES = 1 << 10, 1 << 18
 
 SAMPLES = BANDS * BAND_ROWS
 _PLACES = mixed(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -116,31 +117,139 @@ def _packed_set(texts: pa.Array) -> pa.Array:
     return pa.array([shingles.tobytes() for shingles in shingle_sets(texts)], pa.binary())
 
 
-def _links_of_tile(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-    """For each ``a`` of the pairs, the first ``b`` whose set is similar enough.
+def may_link(sizes: np.ndarray, folded: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Whether pairs of sketches can belong to linked texts.
 
-    An id may have several sets; any of them can link it.
+    ``sizes`` and ``folded`` are sums over both: of shingles, and of samples in the
+    sketches. ``apart`` counts the bits in which the sketches differ.
     """
-    held: dict[int, list[np.ndarray]] = {}
-    for key, packed in zip(sets["id"].to_pylist(), sets["set"]):
-        held.setdefault(key, []).append(np.frombuffer(packed.as_buffer(), np.uint64))
-    partners: dict[int, list[int]] = {}
-    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-        partners.setdefault(a, []).append(b)
-    links = []
-    for a, others in partners.items():
-        owners = [b for b in others for _ in held[b]]
-        theirs = [one for b in others for one in held[b]]
-        sizes = np.array([len(one) for one in theirs])
-        values, starts = np.concatenate(theirs), np.cumsum(sizes) - sizes
-        for own in held[a]:
-            at = np.minimum(np.searchsorted(own, values), len(own) - 1)
-            common = np.add.reduceat(own[at] == values, starts, dtype=np.int64)
-            close = np.flatnonzero(common >= SIMILARITY * (len(own) + sizes - common))
-            if len(close):
-                links.append((a, owners[close[0]]))
-                break
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    bins, width = float(1 << BIN_BITS), 64.0 * SKETCH_WORDS
+    # At the threshold the union has so many shingles, so many bins in use, and so
+    # many samples that are in one set alone.
+    union = sizes / (1 + SIMILARITY)
+    unused = np.exp(-union / bins)
+    used = bins * (1 - unused)
+    alone = np.maximum(folded - 2 * SIMILARITY * used, 0)
+    # Noise comes from how many bins are in use, from drawing one sample for each, and
+    # from folding samples onto each other.
+    filled = (2 * SIMILARITY) ** 2 * bins * unused * np.maximum(1 - (1 + union / bins) * unused, 0)
+    drawn = 4 * SIMILARITY * (1 - SIMILARITY) * used * np.maximum(1 - used / union, 0)
+    folding = np.maximum(width / 4 * np.expm1(4 * alone / width) - alone, 0)
+    most = alone + DEVIATIONS * np.sqrt(filled + drawn + folding) + 1
+    return apart <= width / 2 * (1 - np.exp(-2 * most / width))
+
+
+class Sketches:
+    """The sketches of some texts, by columns."""
+
+    def __init__(self, sizes: np.ndarray, folded: np.ndarray, bits: np.ndarray):
+        self.sizes, self.folded, self.bits = sizes, folded, bits.view(np.uint64).reshape(-1, SKETCH_WORDS)
+
+    def __getitem__(self, rows) -> Sketches:
+        return Sketches(self.sizes[rows], self.folded[rows], self.bits[rows])
+
+    def close_to(self, other: Sketches) -> np.ndarray:
+        """Which texts (rows) may be linked with which of the others (columns)."""
+        apart = np.bitwise_count(self.bits[:, None] ^ other.bits).sum(2, dtype=np.int64)
+        return may_link(self.sizes[:, None] + other.sizes, self.folded[:, None] + other.folded, apart)
+
+
+class Groups:
+    """Which of the numbers below ``n`` have been joined."""
+
+    def __init__(self, n: int):
+        self.above = list(range(n))
+
+    def top(self, one: int) -> int:
+        while self.above[one] != one:
+            self.above[one] = one = self.above[self.above[one]]
+        return one
+
+    def join(self, one: int, other: int) -> bool:
+        """Join two groups; whether they were apart."""
+        low, high = sorted((self.top(one), self.top(other)))
+        self.above[high] = low
+        return low != high
+
+
+def _pair_fits(pairs: pa.Table) -> pa.Array:
+    flat = lambda name: pairs[name].combine_chunks().flatten().to_numpy()
+    a, b = (Sketches(pairs[f"size_{x}"].to_numpy(), pairs[f"folded_{x}"].to_numpy(), flat(f"bits_{x}")) for x in "ab")
+    return may_link(a.sizes + b.sizes, a.folded + b.folded, np.bitwise_count(a.bits ^ b.bits).sum(1, dtype=np.int64))
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b, size_a, size_b) whose sketches may belong to linked texts."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        yield from table.filter(pa.array(_pair_fits(table))).select(["a", "b", "size_a", "size_b"]).to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each group, given in a row; the first ``keys`` columns name the group."""
+    held, last = [], None
+    for batch in batches:
+        names = [batch.column(k).to_numpy() for k in range(keys)]
+        changes = np.flatnonzero(np.any([name[1:] != name[:-1] for name in names], 0)) + 1
+        for start, end in pairwise([0, *changes.tolist(), batch.num_rows]):
+            if end > start:
+                key = tuple(name[start] for name in names)
+                if held and key != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _sides(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a cell that are to meet each other: those of its two tiles, or all of one."""
+    tile = cell["tile"].to_numpy()
+    row, column = cell["row"][0].as_py(), cell["column"][0].as_py()
+    return np.flatnonzero(tile == row), np.flatnonzero(tile == column)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in a bucket that may be linked with another group's, with the least group around them."""
+    for cell in _runs(batches, 3):
+        ids, (roots, group) = cell["id"].to_numpy(), np.unique(cell["root"].to_numpy(), return_inverse=True)
+        sketches = Sketches(cell["size"].to_numpy(), cell["folded"].to_numpy(), cell["bits"].combine_chunks().flatten().to_numpy())
+        rows, columns = _sides(cell)
+        near, groups = np.zeros(len(ids), bool), Groups(len(roots))
+        for a in range(0, len(rows), 64):
+            some = rows[a : a + 64]
+            close = sketches[some].close_to(sketches[columns]) & (group[some][:, None] != group[columns])
+            x, y = np.nonzero(close)
+            near[some[x]] = near[columns[y]] = True
+            for pair in np.unique(group[some[x]] * len(roots) + group[columns[y]]).tolist():
+                groups.join(*divmod(pair, len(roots)))
+        if near.any():
+            least = np.array([groups.top(g) for g in range(len(roots))])
+            yield pa.RecordBatch.from_arrays([pa.array(v[near]) for v in (ids, roots[group], roots[least[group]])], names=["id", "root", "least"])
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the groups that meet in a cell; each joins two that were apart."""
+    for cell in _runs(batches, 3):
+        ids, (roots, group) = cell["id"].to_numpy(), np.unique(cell["root"].to_numpy(), return_inverse=True)
+        sets = [np.frombuffer(one.as_buffer(), np.uint64) for one in cell["set"]]
+        sizes = np.array([len(one) for one in sets])
+        folded = [_odd_sketch(one) for one in sets]
+        sketches = Sketches(sizes, np.array([n for _, n in folded]), np.concatenate([bits for bits, _ in folded]))
+        rows, columns = _sides(cell)
+        groups, links = Groups(len(roots)), []
+        for a in rows.tolist():
+            close = sketches[[a]].close_to(sketches[columns])[0] & (group[columns] != group[a])
+            own = sets[a]
+            for b in columns[close].tolist():
+                if groups.top(group[a]) != groups.top(group[b]):
+                    common = np.count_nonzero(own[np.minimum(np.searchsorted(own, sets[b]), len(own) - 1)] == sets[b])
+                    if common >= SIMILARITY * (len(own) + sizes[b] - common):
+                        groups.join(group[a], group[b])
+                        links.append((ids[a], ids[b]))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -148,57 +257,41 @@ def fingerprint(text: Column | str) -> Column:
     return F.arrow_udf(_fingerprint, kind)(text)
 
 
-def may_link(a: str, b: str) -> Column:
-    """Whether two sketches (structs of n_shingles, folded, bits) can belong to linked texts."""
-    bins, width = float(1 << BIN_BITS), 64.0 * SKETCH_WORDS
-    # At the threshold the union has so many shingles, so many bins in use, and so
-    # many samples that are in one set alone.
-    union = (F.col(a)["n_shingles"] + F.col(b)["n_shingles"]) / (1 + SIMILARITY)
-    unused = F.exp(-union / bins)
-    used = bins * (1 - unused)
-    alone = F.greatest(F.col(a)["folded"] + F.col(b)["folded"] - 2 * SIMILARITY * used, F.lit(0.0))
-    # Noise comes from how many bins are in use, from drawing one sample for each, and
-    # from folding samples onto each other.
-    filled = (2 * SIMILARITY) ** 2 * bins * unused * F.greatest(1 - (1 + union / bins) * unused, F.lit(0.0))
-    drawn = 4 * SIMILARITY * (1 - SIMILARITY) * used * F.greatest(1 - used / union, F.lit(0.0))
-    folding = F.greatest(width / 4 * F.expm1(4 * alone / width) - alone, F.lit(0.0))
-    most = alone + DEVIATIONS * F.sqrt(filled + drawn + folding) + 1
-    # Higher-order functions keep the generated code of the join small enough to be compiled.
-    apart = F.zip_with(F.col(a)["bits"], F.col(b)["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    different = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
-    return different <= width / 2 * (1 - F.exp(-2 * most / width))
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that join every ``a`` to each group it is similar enough to.
-
-    ``pairs`` has (home, a, b, size_a, size_b): candidates with the sizes of their
-    sets, and the group that ``b`` is known to belong to. One link of ``a`` to a
-    group is enough, so each tile gives at most one. ``docs`` has (id, text); the
-    sets of the texts concerned are built anew.
-    """
+def _cells(rows: Column, columns: Column) -> Column:
+    """The cells (row, column) that a ``tile`` belongs to: each of the first ``rows`` tiles meets all others."""
+    tile = F.col("tile")
+    cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    below = F.transform(F.sequence(F.lit(0).cast("long"), F.least(tile, rows - 1)), lambda row: cell(row, tile))
+    beside = F.transform(F.sequence(tile + 1, columns - 1), lambda column: cell(tile, column))
+    return F.inline(F.when((tile < rows) & (tile + 1 < columns), F.concat(below, beside)).otherwise(below))
+
+
+def _tile(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), tiles)
 
-    def tiles(side: str) -> DataFrame:
-        ids = pairs.groupBy("home", side).agg(F.max(f"size_{side}").alias("size"))
-        return ids.groupBy("home").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias(f"tiles_{side}"))
 
-    def tile(side: str) -> Column:
-        return F.pmod(F.xxhash64(side), F.col(f"tiles_{side}")).alias(f"tile_{side}")
+def _in_cells(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.repartition(*key, "row", "column").sortWithinPartitions(*key, "row", "column")
 
-    place = ["home", "tile_a", "tile_b"]
+
+def linked(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join all groups of a neighbourhood that are similar enough.
+
+    ``texts`` has (hood, id, root, size, inner): texts with their set's size, the
+    neighbourhood that they are in and the group that they belong to. Inner ones needn't
+    meet each other. ``docs`` has (id, text); the sets of the texts concerned are built anew.
+    """
+    volume = lambda inner: F.ceil(F.sum(F.when(F.col("inner") == inner, F.col("size"))) / TILE_SHINGLES)
+    tiles = texts.groupBy("hood").agg(volume(False).alias("outer_tiles"), F.coalesce(volume(True), F.lit(0)).alias("inner_tiles"))
+    outer, inner = F.col("outer_tiles"), F.col("inner_tiles")
     placed = (
-        pairs.join(tiles("a").join(tiles("b"), "home"), "home").select("home", tile("a"), tile("b"), "a", "b").checkpoint()
-    )
-    sent = placed.select(*place, F.col("a").alias("id")).union(placed.select(*place, "b")).distinct()
-    wanted = sent.select("id").distinct()
-    if wanted.count() <= MOST_SENT:
-        wanted = F.broadcast(wanted)  # so that only the texts concerned are moved
-    sets = docs.join(wanted, "id", "left_semi").select("id", F.arrow_udf(_packed_set, "binary")("text").alias("set"))
-    return (
-        placed.groupBy(*place)
-        .cogroup(sent.join(sets, "id").toDF("id", *place, "set").groupBy(*place))
-        .applyInArrow(_links_of_tile, "a long, b long")
+        texts.join(tiles, "hood")
+        .withColumn("tile", F.when(F.col("inner"), outer + _tile(F.greatest(inner, F.lit(1)))).otherwise(_tile(outer)))
+        .select("hood", "id", "root", "tile", _cells(outer, outer + inner))
     )
+    sets = docs.join(texts.select("id").distinct(), "id", "left_semi").select("id", F.arrow_udf(_packed_set, "binary")("text").alias("set"))
+    met = placed.join(sets, "id").select("hood", "row", "column", "tile", "id", "root", "set")
+    return _in_cells(met, "hood").mapInArrow(_links, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -242,8 +335,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = classes.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = members.join(shared, "bucket").checkpoint()
-    sketches = classes.select("id", "sketch")
-    sizes = F.col("sketch_a.n_shingles").alias("size_a"), F.col("sketch_b.n_shingles").alias("size_b")
+    sketches = classes.select("id", "sketch.*").toDF("id", "size", "folded", "bits")
 
     central = members.groupBy("id").agg(F.sum("members").alias("weight"))
     pivots = (
@@ -254,41 +346,44 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select(F.col("id").alias("a"), (-F.col("p.minus_id")).alias("b"))
         .where("a != b")
         .distinct()
-        .join(sketches.toDF("a", "sketch_a"), "a")
-        .join(sketches.toDF("b", "sketch_b"), "b")
-        .where(may_link("sketch_a", "sketch_b"))
-        .select(F.col("b").alias("home"), "a", "b", *sizes)
+        .join(sketches.toDF("a", "size_a", "folded_a", "bits_a"), "a")
+        .join(sketches.toDF("b", "size_b", "folded_b", "bits_b"), "b")
+        .mapInArrow(_close_pairs, "a long, b long, size_a long, size_b long")
         .checkpoint()
     )
-    links = confirmed(compared, docs).checkpoint()
+    around = compared.select(F.col("b").alias("hood"), F.col("a").alias("id"), F.col("size_a").alias("size"), F.lit(True).alias("inner"))
+    around = around.union(compared.select("b", "b", "size_b", F.lit(False)).distinct()).withColumn("root", F.col("id"))
+    links = linked(around, docs).checkpoint()
     roots = components(links)
 
-    weights = roots.groupBy("root").agg(F.count("*").alias("weight"))
-    grouped = roots.union(weights.select("root", "root")).join(weights, "root")
-    apart = members.join(grouped, "id", "left").select(
-        "bucket", "id", F.coalesce("root", "id").alias("root"), F.coalesce("weight", F.lit(0)).alias("weight")
+    apart = members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    undecided = (
+        apart.groupBy("bucket")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / TILE_SKETCHES).alias("tiles"))
+        .where("low < high")
+        .select("bucket", "tiles")
     )
-    undecided = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = apart.join(undecided.select("bucket"), "bucket").join(classes.select("id", "sketch", "bands"), "id")
-    left = apart.toDF("a", "bucket", "root_a", "weight_a", "sketch_a", "bands_a")
-    right = apart.toDF("b", "other", "root_b", "weight_b", "sketch_b", "bands_b")
-    # The text of the smaller group is a, so that the larger group is cut into tiles.
-    smaller = F.struct("weight_a", "root_a") < F.struct("weight_b", "root_b")
-    # A pair counts in the first of the buckets that it shares.
-    first_shared = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")
-    pairs = (
-        left.join(
-            right,
-            (F.col("bucket") == F.col("other"))
-            & (F.col("root_a") != F.col("root_b"))
-            & smaller
-            & may_link("sketch_a", "sketch_b")
-            & first_shared,
-        )
-        .select(F.col("root_b").alias("home"), "a", "b", *sizes)
-        .distinct()
+    met = (
+        apart.join(undecided, "bucket")
+        .withColumn("tile", _tile(F.col("tiles")))
+        .select("bucket", "id", "root", "tile", _cells(F.col("tiles"), F.col("tiles")))
+        .join(sketches, "id")
+        .select("bucket", "row", "column", "tile", "id", "root", "size", "folded", "bits")
+    )
+    near = _in_cells(met, "bucket").mapInArrow(_neighbours, "id long, root long, least long").distinct().checkpoint()
+    hoods = components(near.select(F.col("root").alias("a"), F.col("least").alias("b")).distinct()).toDF("root", "hood")
+    texts = (
+        near.select("id", "root").distinct()
+        .join(hoods, "root", "left")
+        .join(sketches.select("id", "size"), "id")
+        .select(F.coalesce("hood", "root").alias("hood"), "id", "root", "size")
+        .checkpoint()
     )
-    roots = components(links.union(confirmed(pairs.checkpoint(), docs)))
+    # Texts of a neighbourhood's largest group needn't meet each other.
+    weights = texts.groupBy("hood", "root").agg(F.sum("size").alias("weight"))
+    largest = weights.groupBy("hood").agg(F.max_by("root", F.struct("weight", "root")).alias("largest"))
+    texts = texts.join(largest, "hood").withColumn("inner", F.col("root") == F.col("largest"))
+    roots = components(links.union(linked(texts, docs)))
 
     copies = classes.where("copies > 1").select("digest", F.col("id").alias("first_id"))
     return (

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from jobscope.llm import scoring
+from jobscope.llm import dedup, scoring
 from jobscope.llm.dedup import near_duplicates
 from jobscope.llm.mixing import mix_sources, plan_mix
 from jobscope.llm.neighbours import nearest
@@ -54,6 +54,22 @@ def test_groups_equal_all_pairs(documents, odd_docs):
             assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_groups_do_not_depend_on_the_size_of_tiles(spark, monkeypatch):
+    # Made-up texts of 60 words: drafts that each change a few words of an earlier one.
+    rng = np.random.default_rng(4)
+    drafts = [rng.integers(500, size=60)]
+    for _ in range(250):
+        new = drafts[rng.integers(len(drafts))].copy()
+        new[rng.integers(60, size=2)] = rng.integers(500, size=2)
+        drafts.append(new)
+    docs = spark.createDataFrame([(n, " ".join(map(str, d))) for n, d in enumerate(drafts)], "doc_id long, text string")
+    want = sorted(near_duplicates(docs).collect())
+    assert 10 < sum(row.kept for row in want) < 240
+    monkeypatch.setattr(dedup, "TILE_SHINGLES", 300)
+    monkeypatch.setattr(dedup, "TILE_SKETCHES", 5)
+    assert sorted(near_duplicates(docs).collect()) == want
+
+
 def test_no_texts_have_no_groups(no_docs):
     assert near_duplicates(no_docs).count() == 0
 
