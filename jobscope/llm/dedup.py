@@ -300,7 +300,7 @@ def components(links: DataFrame) -> DataFrame:
     Each round hangs larger neighbours, then smaller ones, on the least neighbour
     of a node. The links shrink to one star per group in a few rounds.
     """
-    stars, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
+    stars, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint(), None
     while True:
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
