@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.clock import hour_start
 from jobscope.operators.history import distinct_runs, job_outcomes
-from jobscope.operators.runs import run_intervals
+from jobscope.operators.runs import job_medians, run_intervals
 
 JOB = ["server", "job_id"]
 
@@ -95,15 +95,15 @@ def current_failure_streak(history: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def job_run_sessions(history: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
-    """Ties each outcome row to the step rows written since the job's previous outcome row.
+def numbered_sessions(history: DataFrame, columns: list[str], bucket_width: int = 1 << 20) -> DataFrame:
+    """History rows with ``k``, which ties each outcome row to the step rows before it.
 
-    Every row gets ``k`` = the number of outcome rows of its job with a smaller
-    instance id. A step row belongs to the outcome row with the same ``k`` (the
-    next outcome after it). ``k`` is a prefix count computed per id bucket plus
-    the outcomes of the job's earlier buckets.
+    ``k`` is the number of outcome rows of the job with a smaller instance id. A step
+    row belongs to the outcome row with the same ``k`` (the next outcome after it).
+    It is a prefix count computed per id bucket plus the outcomes of the job's earlier
+    buckets. ``_outcome`` is 1 for outcome rows.
     """
-    rows = distinct_runs(history).select(*JOB, "instance_id", "step_id", "run_status").where(
+    rows = distinct_runs(history).select(*JOB, "instance_id", "step_id", "run_status", *columns).where(
         F.col("step_id").isNotNull() & F.col("instance_id").isNotNull()
     )
     rows = rows.withColumn("_outcome", F.when(F.col("step_id") == 0, 1).otherwise(0)).withColumn(
@@ -114,11 +114,16 @@ def job_run_sessions(history: DataFrame, bucket_width: int = 1 << 20) -> DataFra
     in_bucket = (
         Window.partitionBy(*JOB, "_bucket").orderBy("instance_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranked = (
+    return (
         rows.withColumn("_before", F.coalesce(F.sum("_outcome").over(in_bucket), F.lit(0)))
         .join(buckets.select(*JOB, "_bucket", "_before_bucket"), [*JOB, "_bucket"], "inner")
         .withColumn("k", F.col("_before_bucket") + F.col("_before"))
     )
+
+
+def job_run_sessions(history: DataFrame) -> DataFrame:
+    """Each outcome row with what the steps of the same execution did."""
+    ranked = numbered_sessions(history, [])
     failed = F.col("run_status") == 0
     sessions = (
         ranked.where(F.col("_outcome") == 0)
@@ -231,3 +236,97 @@ def failure_incidents(history: DataFrame, gap_seconds: int = 900) -> DataFrame:
         )
         .drop("_incident")
     )
+
+
+def failure_diagnosis(history: DataFrame) -> DataFrame:
+    """Each failed run with the step and error that caused it, earlier cases, and the run that recovered the job.
+
+    The cause is the last failed step row of the run. Both looks along the job's runs
+    go day by day first, so no task needs all runs of a job.
+    """
+    moment = ["run_date", "run_time", "instance_id"]
+    ranked = numbered_sessions(history, ["step_name", "sql_message_id", "message", "run_date", "run_time"])
+    cause = F.struct("step_id", "step_name", "sql_message_id", "message")
+    causes = ranked.where("_outcome = 0 AND run_status = 0").groupBy(*JOB, "k").agg(F.max_by(cause, "instance_id").alias("cause"))
+    runs = ranked.where("_outcome = 1 AND run_date IS NOT NULL AND run_time IS NOT NULL").select(*JOB, *moment, "k", "run_status")
+
+    day = [*JOB, "run_date"]
+    success = F.when(F.col("run_status") == 1, F.struct(*moment))
+    later_days = Window.partitionBy(*JOB).orderBy("run_date").rowsBetween(1, Window.unboundedFollowing)
+    days = runs.groupBy(*day).agg(F.min(success).alias("_day")).withColumn("_later", F.min("_day").over(later_days)).drop("_day")
+    later = Window.partitionBy(*day).orderBy("run_time", "instance_id").rowsBetween(1, Window.unboundedFollowing)
+    failed = (
+        runs.withColumn("_next", F.min(success).over(later))
+        .where("run_status = 0")
+        .join(days, day)
+        .join(causes, [*JOB, "k"], "left")
+        .withColumn("recovered_by", F.coalesce(F.col("_next.instance_id"), F.col("_later.instance_id")))
+        .select(*JOB, *moment, "recovered_by", "cause", F.xxhash64("cause.step_id", "cause.sql_message_id", F.isnull("cause.sql_message_id")).alias("_kind"))
+    )
+    kind = [*JOB, "_kind"]
+    per_day = failed.groupBy(*kind, "run_date").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = _prefix_before(per_day, kind, "run_date", "_n", "_earlier").drop("_n")
+    in_day = F.row_number().over(Window.partitionBy(*kind, "run_date").orderBy("run_time", "instance_id")) - 1
+    seen = F.when(F.col("cause").isNull(), F.lit(0)).otherwise(F.col("_earlier") + F.col("_in_day"))
+    return (
+        failed.withColumn("_in_day", in_day)
+        .join(per_day, [*kind, "run_date"])
+        .select(
+            "server",
+            "instance_id",
+            "job_id",
+            F.col("cause.step_id").alias("failed_step_id"),
+            F.col("cause.step_name").alias("failed_step_name"),
+            F.col("cause.sql_message_id").alias("error_number"),
+            F.col("cause.message").alias("error_message"),
+            seen.cast("bigint").alias("seen_before"),
+            "recovered_by",
+        )
+    )
+
+
+def duration_shifts(history: DataFrame) -> DataFrame:
+    """Since when each job's successful runs take longer or shorter, by Pettitt's test.
+
+    Ranks come from the distinct durations of a job. Their sums along its runs are
+    taken per day first and then within each day. Ranks count twice, to stay whole.
+    """
+    runs = run_intervals(history.where(F.col("run_status") == 1)).select(*JOB, "instance_id", "start", "seconds")
+    values = runs.groupBy(*JOB, "seconds").agg(F.count(F.lit(1)).alias("_same"))
+    less = F.coalesce(F.sum("_same").over(Window.partitionBy(*JOB).orderBy("seconds").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    values = values.withColumn("_rank", 2 * less + F.col("_same") + 1).withColumn("n", F.sum("_same").over(Window.partitionBy(*JOB)))
+    ranked = runs.join(values.drop("_same"), [*JOB, "seconds"]).withColumn("_day", F.to_date("start"))
+
+    days = ranked.groupBy(*JOB, "_day").agg(F.sum("_rank").alias("_ranks"), F.count(F.lit(1)).alias("_runs"))
+    days = _prefix_before(days, JOB, "_day", "_ranks", "_ranks_before")
+    days = _prefix_before(days, JOB, "_day", "_runs", "_runs_before").select(*JOB, "_day", "_ranks_before", "_runs_before")
+    earlier = Window.partitionBy(*JOB, "_day").orderBy("start", "instance_id").rowsBetween(Window.unboundedPreceding, -1)
+    # t runs come before each one; it is the first after a change there.
+    placed = (
+        ranked.withColumn("_in_day", F.coalesce(F.sum("_rank").over(earlier), F.lit(0)))
+        .withColumn("_runs", F.count(F.lit(1)).over(earlier))
+        .join(days, [*JOB, "_day"])
+        .withColumn("t", F.col("_runs_before") + F.col("_runs"))
+        .withColumn("u", F.abs(F.col("_ranks_before") + F.col("_in_day") - F.col("t") * (F.col("n") + 1)))
+    )
+    change = (
+        placed.where("t > 0")
+        .groupBy(*JOB)
+        .agg(F.max(F.struct("u", (-F.col("t")).alias("minus_t"), "start", "n")).alias("c"))
+        .select(*JOB, F.col("c.u").alias("k"), (-F.col("c.minus_t")).alias("runs_before"), F.col("c.start").alias("changed_at"), "c.n")
+    )
+    sides = placed.join(change.select(*JOB, "runs_before"), JOB).groupBy(*JOB, (F.col("t") >= F.col("runs_before")).alias("after"), "seconds").agg(F.count(F.lit(1)).alias("n"))
+    medians = [
+        job_medians(sides.where(side)).withColumnRenamed("median_seconds", name)
+        for side, name in ((~F.col("after"), "median_before"), (F.col("after"), "median_after"))
+    ]
+    n, k = F.col("n").cast("double"), F.col("k").cast("double")
+    return change.join(medians[0], JOB).join(medians[1], JOB).select(
+        *JOB,
+        "changed_at",
+        "runs_before",
+        (F.col("n") - F.col("runs_before")).alias("runs_after"),
+        "median_before",
+        "median_after",
+        F.least(F.lit(1.0), 2 * F.exp(-6 * k * k / (n * n * n + n * n))).alias("p_value"),
+    )

@@ -32,6 +32,7 @@ PLAN_MODULES = (
     "jobscope.plans.planning",
     "jobscope.plans.refresh",
     "jobscope.plans.retention",
+    "jobscope.plans.consolidation",
     "jobscope.streaming.history",
 )
 

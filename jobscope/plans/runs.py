@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.functions.clock import start_timestamp
+from jobscope.operators import encounters as en
 from jobscope.operators import runs as rn
 from jobscope.operators import sequences as sq
 from jobscope.operators.history import job_outcomes
@@ -183,3 +184,24 @@ def server_busy_hours(spark: SparkSession, location: str) -> DataFrame:
 def failure_incidents(spark: SparkSession, location: str, gap_seconds: int = 900) -> DataFrame:
     """Job failures that follow closely on each other on a server, grouped into incidents."""
     return sq.failure_incidents(_history(spark, location), gap_seconds)
+
+
+def failure_diagnosis(spark: SparkSession, location: str) -> DataFrame:
+    """Every failed run with its cause, how often that was seen before, and the run that recovered the job."""
+    return sq.failure_diagnosis(_history(spark, location))
+
+
+def duration_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Since when each job's runs have been lastingly slower or faster."""
+    return sq.duration_shifts(_history(spark, location))
+
+
+def database_contention(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of jobs that work in the same database at the same time."""
+    cat = load_catalog(spark, location)
+    return en.database_contention(cat.job_history, cat.job_steps)
+
+
+def hidden_job_chains(spark: SparkSession, location: str, gap_seconds: int = 300) -> DataFrame:
+    """Jobs that in practice start right after another job ends."""
+    return en.hidden_job_chains(_history(spark, location), gap_seconds)
