@@ -7,6 +7,9 @@ column's bytes in blocks, so memory stays near the size of the column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,6 +49,18 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array, most_bytes: int = 1 << 21) -> pa.Array:
+    """What ``work`` makes of a text column, given to it in parts of about ``most_bytes``.
+
+    Memory then stays near that of one part, however long the column is.
+    """
+    upto = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
+    cuts = np.unique(np.searchsorted(upto, np.arange(most_bytes, upto[-1] if len(upto) else 0, most_bytes)) + 1)
+    parts = [work(column.slice(a, b - a)) for a, b in pairwise([0, *cuts[cuts < len(column)].tolist(), len(column)])]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(parts)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each row starts, plus the end.
 

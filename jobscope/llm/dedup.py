@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.arrowtext import mixed, text_bytes, word_hashes
+from jobscope.llm.arrowtext import in_slices, mixed, text_bytes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.75
@@ -254,7 +254,22 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fingerprint(text: Column | str) -> Column:
     kind = "n_shingles long, digest array<long>, bands array<long>, bits array<long>, folded long"
-    return F.arrow_udf(_fingerprint, kind)(text)
+    
+    @F.arrow_udf(kind)
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return in_slices(_fingerprint, texts)
+
+    return fingerprints(text)
+
+
+def shingle_set(text: Column | str) -> Column:
+    """A text's sorted distinct shingles, packed."""
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return in_slices(_packed_set, texts)
+
+    return packed(text)
 
 
 def _cells(rows: Column, columns: Column) -> Column:
@@ -289,7 +304,7 @@ def linked(texts: DataFrame, docs: DataFrame) -> DataFrame:
         .withColumn("tile", F.when(F.col("inner"), outer + _tile(F.greatest(inner, F.lit(1)))).otherwise(_tile(outer)))
         .select("hood", "id", "root", "tile", _cells(outer, outer + inner))
     )
-    sets = docs.join(texts.select("id").distinct(), "id", "left_semi").select("id", F.arrow_udf(_packed_set, "binary")("text").alias("set"))
+    sets = docs.join(texts.select("id").distinct(), "id", "left_semi").select("id", shingle_set("text").alias("set"))
     met = placed.join(sets, "id").select("hood", "row", "column", "tile", "id", "root", "set")
     return _in_cells(met, "hood").mapInArrow(_links, "a long, b long")
 

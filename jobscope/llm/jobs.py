@@ -10,7 +10,7 @@ from jobscope.llm.language import identify_languages, learn_languages
 from jobscope.llm.mixing import plan_mix
 from jobscope.llm.neighbours import nearest
 from jobscope.llm.personal import KINDS, find_personal, learn_spans, listed_spans
-from jobscope.llm.pieces import decode_pieces, encode_pieces
+from jobscope.llm.pieces import encode_and_check
 from jobscope.llm.quality import judge_texts
 from jobscope.llm.scoring import score_texts
 from jobscope.llm.secrets import KINDS as SECRETS
@@ -37,14 +37,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, location: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    docs = read(spark, location, "documents").select("doc_id", "text", encode_pieces("text").alias("piece_ids"))
-    back = docs.withColumn("decoded", decode_pieces("piece_ids"))
-    return back.select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = read(spark, location, "documents").select("doc_id", encode_and_check("text").alias("p"))
+    return docs.select("doc_id", F.size("p.piece_ids").cast("long").alias("n_pieces"), "p.piece_ids", "p.round_trip")
 
 
 def document_personal_data(spark: SparkSession, location: str) -> DataFrame:

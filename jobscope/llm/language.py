@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.arrowtext import spaced_words, text_bytes
+from jobscope.llm.arrowtext import in_slices, spaced_words, text_bytes
 from jobscope.llm.contexts import END, ContextAutomaton, compile_contexts, gram_counts
+from jobscope.llm.quality import spare_name
 
 UNKNOWN = "und"
 ORDER = 4
@@ -109,8 +110,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     no language. Between equally cheap languages the first by name wins.
     """
 
-    @F.arrow_udf("lang string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
+    def judged(texts: pa.Array) -> pa.Array:
         known = np.array([has_letters(t) for t in texts.to_pylist()], bool)
         if not model.languages or not len(texts):
             none = np.zeros(len(texts))
@@ -123,6 +123,10 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
             [pa.array(lang, pa.string()), pa.array(np.where(known, score, 0.0))], ["lang", "score"]
         )
 
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        return in_slices(judged, texts)
+
     return predict(text)
 
 
@@ -130,8 +134,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """``docs`` with ``lang_pred`` and ``score``; columns of these names are replaced."""
     found = language_of(F.col(text), model)
     kept = docs.drop("lang_pred", "score")
+    name = spare_name(kept, "_language")
     return (
-        kept.withColumn("_language", found)
-        .select(*[F.col(f"`{c}`") for c in kept.columns], "_language.lang", "_language.score")
+        kept.withColumn(name, found)
+        .select(*[F.col(f"`{c}`") for c in kept.columns], f"{name}.lang", f"{name}.score")
         .toDF(*kept.columns, "lang_pred", "score")
     )

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.quality import let
+from jobscope.llm.quality import let, spare_name
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -244,8 +244,9 @@ def find_personal(docs: DataFrame, classifier: SpanClassifier, text: str = "text
         added = F.transform(F.filter(loose_spans(whole, plain), classifier.accepts), _by_start)
         return F.struct(plain.alias("plain"), F.array_sort(F.concat(plain, added)).alias("spans"))
 
-    return docs.withColumn("_found", let(plain_spans(whole), both)).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "_found.plain", "_found.spans"
+    found = spare_name(docs, "_found")
+    return docs.withColumn(found, let(plain_spans(whole), both)).select(
+        *[F.col(f"`{c}`") for c in docs.columns], f"{found}.plain", f"{found}.spans"
     )
 
 

@@ -26,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobscope.llm.arrowtext import in_slices
+
 MARK = "▁"
-#: Encoded stretches that a worker remembers at most.
-REMEMBERED = 400_000
+#: Encoded stretches, and arcs between pieces, that a worker remembers at most.
+REMEMBERED, REMEMBERED_ARCS = 150_000, 300_000
 
 
 def default_model() -> str:
@@ -126,6 +128,8 @@ class PieceTransducer:
     def _open(self, last: str, piece: str) -> bool:
         """Whether the arc from ``last`` to ``piece`` has a finite weight."""
         known = last in self.shorter and piece in self.shorter
+        if len(self.arcs) >= REMEMBERED_ARCS:
+            self.arcs.clear()
         weightless = self.arcs[last, piece] = not known or self._stay_apart(last, piece)
         return weightless
 
@@ -210,6 +214,13 @@ def _model_bytes(model: str | None) -> bytes:
         return file.read()
 
 
+def _encoded(transducer: PieceTransducer, texts: pa.Array) -> pa.Array:
+    packed = [transducer.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
+    ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends), ids, mask=texts.is_null())
+
+
 def encode_pieces(text: Column | str, model: str | None = None) -> Column:
     """Ids of each text as an array of int; null for null, empty for empty text."""
     proto = _model_bytes(model)
@@ -217,14 +228,29 @@ def encode_pieces(text: Column | str, model: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         transducer = transducer_of(proto)
-        packed = [transducer.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
-        ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), ids, mask=texts.is_null())
+        return in_slices(lambda part: _encoded(transducer, part), texts)
 
     return encode(text)
 
 
+def encode_and_check(text: Column | str, model: str | None = None) -> Column:
+    """A struct of the ids of each text (``piece_ids``) and whether they decode to it (``round_trip``)."""
+    proto = _model_bytes(model)
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def both(texts: pa.Array) -> pa.Array:
+        transducer = transducer_of(proto)
+
+        def checked(part: pa.Array) -> pa.Array:
+            ids = _encoded(transducer, part)
+            same = [t.as_py() == (transducer.decode(i.as_py()) if i.is_valid else None) for t, i in zip(part, ids)]
+            return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
+
+        return in_slices(checked, texts)
+
+    return both(text)
+
+
 def decode_pieces(ids: Column | str, model: str | None = None) -> Column:
     """The text of each array of ids; null for null.
 

@@ -41,6 +41,14 @@ MOST_REPEATED = 0.5
 LEAST_LEFT = 0.5
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, made longer if the rows have a column of that name."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]
@@ -130,19 +138,18 @@ def judge_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         ),
     )
     symbols = F.length(whole) - F.length(F.regexp_replace(whole, r"[#*$%&|<>]+", ""))
-    measured = docs.withColumns({"_words": of_words, "_lines": of_lines, "n_symbols": symbols.cast("long")})
-    failed = (F.col("_words.n_words") < LEAST_WORDS) | (
-        F.col("_words.n_repeat_words") > MOST_REPEATED * F.col("_words.n_words")
-    )
-    left = F.length(F.regexp_replace("_lines.clean_text", r"[\x20\x09-\x0D]+", ""))
+    w, by_line = spare_name(docs, "_words"), spare_name(docs, "_lines")
+    measured = docs.withColumns({w: of_words, by_line: of_lines, "n_symbols": symbols.cast("long")})
+    failed = (F.col(f"{w}.n_words") < LEAST_WORDS) | (F.col(f"{w}.n_repeat_words") > MOST_REPEATED * F.col(f"{w}.n_words"))
+    left = F.length(F.regexp_replace(f"{by_line}.clean_text", r"[\x20\x09-\x0D]+", ""))
     return measured.select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        "_words.n_words",
-        "_words.word_chars",
+        f"{w}.n_words",
+        f"{w}.word_chars",
         "n_symbols",
-        "_lines.n_dup_lines",
-        "_words.n_repeat_words",
+        f"{by_line}.n_dup_lines",
+        f"{w}.n_repeat_words",
         failed.alias("base_failed"),
-        "_lines.clean_text",
-        (~failed & (left >= LEAST_LEFT * F.col("_words.word_chars"))).alias("kept"),
+        f"{by_line}.clean_text",
+        (~failed & (left >= LEAST_LEFT * F.col(f"{w}.word_chars"))).alias("kept"),
     )

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+#: URLs of one area of hosts that are swept together, give or take some.
+TOGETHER = 100_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -91,15 +92,16 @@ def judge_urls(
         F.col(page_id).alias("page_id"),
         host_of(F.col(url)).alias("host"),
         path_of(F.col(url)).alias("path"),
-    )
+    ).checkpoint()  # the numbers must stay, whatever order the rows come in
+    salts = judged.count() // TOGETHER + 1
     labels = F.slice(_reversed_labels(F.col("host")), 1, max(depth, 1))
     areas = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat_ws(".", F.slice(labels, F.lit(1), n)))
     urls = judged.select(
-        F.explode(areas).alias("area"), F.pmod(F.xxhash64("path"), F.lit(SALTS)).alias("salt"), "path", "row",
+        F.explode(areas).alias("area"), F.pmod(F.xxhash64("row"), F.lit(salts).cast("long")).alias("salt"), "path", "row",
         F.lit(None).cast("string").alias("action"),
-    )
+    ).join(known.select("area").distinct(), "area", "left_semi")
     openers = known.select(
-        "area", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"), "path",
+        "area", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"), "path",
         F.lit(None).cast("long").alias("row"), "action",
     )
     fits = (

@@ -200,6 +200,21 @@ def test_pipeline_stages(spark, odd_docs, no_docs, documents, sf001):
         assert "piece_ids" in docs.columns
 
 
+def test_pipeline_keeps_texts_that_share_an_id_and_columns_of_any_name(spark, documents, sf001):
+    names = ("score", "spans", "plain", "_words", "_position", "key", "row", "lang_pred")
+    texts = documents.where("length(text) > 400").dropDuplicates(["text"]).orderBy("doc_id").limit(60)
+    docs = texts.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.lit(7))).withColumns({n: F.lit(n) for n in names})
+    docs = docs.union(docs.limit(5))
+    stages = dict(corpus_pipeline.STAGES)
+    once = stages["near duplicates"](spark, docs, sf001).checkpoint()
+    groups = near_duplicates(texts.select("doc_id", "text")).where("kept").count()
+    assert once.count() == groups == once.select("text").distinct().count()
+    for name in ("language", "personal data", "source mix"):
+        after = stages[name](spark, once, sf001)
+        assert after.columns == docs.columns and after.count() > 0
+        assert {tuple(r) for r in after.select(*names).distinct().collect()} == {names}
+
+
 def test_training_order_survives_storage(spark, documents, sf001, tmp_path):
     stages = dict(corpus_pipeline.STAGES)
     ordered = stages["source mix"](spark, documents.limit(400), sf001).select("*").checkpoint()

@@ -136,6 +136,9 @@ def test_url_rules(spark):
         best = max(fits, default=(0, 0, None, "method"))
         want[i % 12, host, path, best[2], best[3]] += 1
     assert Counter(map(tuple, found)) == want
+    # The rows of a shuffled table come in another order each time that they are read.
+    shuffled = judge_urls(pages.repartition(7), spark.createDataFrame(rules, "host string, path string, action string"), default="method")
+    assert Counter(map(tuple, shuffled.collect())) == want
     none = judge_urls(pages, spark.createDataFrame([], "host string, path string, action string"))
     assert {(r["rule"], r["verdict"]) for r in none.collect()} == {(None, "allow")}
 
