@@ -23,6 +23,7 @@ from jobscope.llm.language import UNKNOWN, identify_languages, learn_languages
 from jobscope.llm.mixing import mix_sources
 from jobscope.llm.personal import find_personal, learn_spans, masked_text
 from jobscope.llm.pieces import encode_pieces
+from jobscope.llm.quality import spare_name
 from jobscope.session import run_dir
 
 #: A text stays if its language is at least this likely.
@@ -31,26 +32,31 @@ LEAST_CERTAINTY = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drops documents without letters or without a clear language."""
-    found = identify_languages(docs, learn_languages(docs))
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = identify_languages(rows, learn_languages(docs))
     sure = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)
-    return found.where(sure).select(*docs.columns)
+    return found.where(sure).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keeps one document of each group of near-identical ones; repeated rows count once."""
-    rows = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    rows = rows.where("doc_id IS NOT NULL").checkpoint()
-    repeated = rows.where("kept AND rows > 1").select("doc_id")
-    single = docs.join(rows.where("NOT kept OR rows > 1").select("doc_id"), "doc_id", "left_anti")
-    first = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(first).select(*docs.columns)
+    """Keeps one document of each group of near-identical ones.
+
+    Rows are told apart by id and text, so different texts under one id are documents
+    of their own, and rows equal in both count once.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    kept = near_duplicates(docs.select(key, "text"), "key").where("kept").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key, F.struct("*").alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Puts the kind of data, such as ``<email>``, in place of personal data."""
-    found = find_personal(docs, learn_spans(docs))
-    masked = found.withColumn("text", masked_text(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = find_personal(docs.select("text", F.struct("*").alias("row")), learn_spans(docs))
+    masked = found.select("row.*", masked_text(F.col("text"), F.col("spans")).alias(spare_name(docs, "_masked")))
+    masked_column = F.col(masked.columns[-1])
+    new = {"text": masked_column, "n_chars": F.length(masked_column).cast("long")}
+    return masked.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
