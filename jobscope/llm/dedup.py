@@ -42,6 +42,8 @@ SKETCH_WORDS = 32
 DEVIATIONS = 5
 #: Sketches and shingles in a tile, give or take one text.
 TILE_SKETCHES, TILE_SHINGLES = 1 << 10, 1 << 18
+#: Links in one partition while groups are found, give or take some.
+LINKS_TOGETHER = 200_000
 
 SAMPLES = BANDS * BAND_ROWS
 _PLACES = mixed(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -313,17 +315,20 @@ def components(links: DataFrame) -> DataFrame:
     """(id, root) for every id in the links (a, b); the root is its group's least id.
 
     Each round hangs larger neighbours, then smaller ones, on the least neighbour
-    of a node. The links shrink to one star per group in a few rounds.
+    of a node. The links shrink to one star per group in a few rounds. They are kept
+    in as few partitions as their number needs; in one, a round moves nothing.
     """
-    stars, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint(), None
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
+    partitions = stars.count() // LINKS_TOGETHER + 1
+    stars, before = stars.coalesce(partitions), None
     while True:
-        both = stars.union(stars.select("b", "a"))
+        both = stars.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = larger.distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-        stars = smaller.where("a != b").distinct().checkpoint()
+        stars = smaller.where("a != b").distinct().coalesce(partitions).checkpoint()
         now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return stars.select(F.col("a").alias("id"), F.col("b").alias("root"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.llm.arrowtext import in_slices, spaced_words, text_bytes
-from jobscope.llm.contexts import END, ContextAutomaton, compile_contexts, gram_counts
+from jobscope.llm.contexts import END, ContextAutomaton, compile_contexts, gram_counts, summed
 from jobscope.llm.quality import spare_name
 
 UNKNOWN = "und"
@@ -82,18 +82,17 @@ def learn_languages(
         .mapInArrow(_counts, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow()
     )
-    counts = counts.sort_values(["lang", "gram"])
-    languages = sorted(counts["lang"].unique())
+    languages = sorted(pc.unique(counts["lang"]).to_pylist())
     if not languages:
         return LanguageModel([], None)
     grams = []
     for language in languages:
-        own = counts[counts["lang"] == language]
-        keys = own["gram"].to_numpy(np.int64).view(np.uint64)
-        grams.append((keys, own["n"].to_numpy(np.int64)))
+        own = counts.filter(pc.equal(counts["lang"], language))
+        grams.append(summed(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()))
     del counts, own  # compiling needs the memory
+    pa.default_memory_pool().release_unused()
     return LanguageModel(languages, compile_contexts(grams, ORDER, LEAST_SHARE))
 
 

@@ -30,7 +30,7 @@ from jobscope.llm.arrowtext import in_slices
 
 MARK = "▁"
 #: Encoded stretches, and arcs between pieces, that a worker remembers at most.
-REMEMBERED, REMEMBERED_ARCS = 150_000, 300_000
+REMEMBERED, REMEMBERED_ARCS = 400_000, 1_000_000
 
 
 def default_model() -> str:
@@ -215,7 +215,7 @@ def _model_bytes(model: str | None) -> bytes:
 
 
 def _encoded(transducer: PieceTransducer, texts: pa.Array) -> pa.Array:
-    packed = [transducer.encode(t.as_py() or "") for t in texts]
+    packed = [transducer.encode(t or "") for t in texts.to_pylist()]
     ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
     ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
     return pa.ListArray.from_arrays(pa.array(ends), ids, mask=texts.is_null())
@@ -243,7 +243,7 @@ def encode_and_check(text: Column | str, model: str | None = None) -> Column:
 
         def checked(part: pa.Array) -> pa.Array:
             ids = _encoded(transducer, part)
-            same = [t.as_py() == (transducer.decode(i.as_py()) if i.is_valid else None) for t, i in zip(part, ids)]
+            same = [t == (None if i is None else transducer.decode(i)) for t, i in zip(part.to_pylist(), ids.to_pylist())]
             return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
 
         return in_slices(checked, texts)
