@@ -54,13 +54,18 @@ def in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array, most_bytes
 
     Memory then stays near that of one part, however long the column is.
     """
-    upto = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
-    cuts = np.unique(np.searchsorted(upto, np.arange(most_bytes, upto[-1] if len(upto) else 0, most_bytes)) + 1)
-    parts = [work(column.slice(a, b - a)) for a, b in pairwise([0, *cuts[cuts < len(column)].tolist(), len(column)])]
+    parts = [work(part) for part in slices(column, most_bytes)]
     pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts)
 
 
+def slices(column: pa.Array, most_bytes: int) -> list[pa.Array]:
+    """A text column in parts of about ``most_bytes``; at least one, and whole texts only."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
+    cuts = np.unique(np.searchsorted(upto, np.arange(most_bytes, upto[-1] if len(upto) else 0, most_bytes)) + 1)
+    return [column.slice(a, b - a) for a, b in pairwise([0, *cuts[cuts < len(column)].tolist(), len(column)])]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each row starts, plus the end.
 

@@ -68,68 +68,6 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first)
 
 
-def gram_probabilities(keys: np.ndarray, counts: np.ndarray, below: np.ndarray, depths: range) -> np.ndarray:
-    """Probability of each gram's last byte after the earlier ones, by contexts of ``depths`` bytes.
-
-    ``below`` has the probabilities by the next shorter contexts. The grams must be
-    all those that share a context of the first depth with one of them. Contexts
-    that were never seen, or that reach beyond an ``END``, hand over to shorter ones.
-    """
-    for depth in depths if len(keys) else ():
-        grams, first, place = np.unique(
-            keys & np.uint64((1 << (8 * (depth + 1))) - 1), return_index=True, return_inverse=True
-        )
-        n, context = np.bincount(place, counts), grams >> np.uint64(8)
-        starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        size = np.diff(np.append(starts, len(grams)))
-        total = np.repeat(np.add.reduceat(n, starts), size)
-        novel = np.repeat(np.add.reduceat((n > 0).astype(np.int64), starts), size)
-        valid = total > 0
-        for back in range(depth - 1):
-            valid &= (context >> np.uint64(8 * back)) & np.uint64(255) != END
-        parent = below[first]
-        below = np.where(valid, (n + novel * parent) / np.maximum(total + novel, 1), parent)[place]
-    return below
-
-
-class GramTable:
-    """Values of packed grams, found by hash; each worker looks up whole arrays in it."""
-
-    FREE = np.uint64((1 << 64) - 1)
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        bits = max(4, (2 * len(keys)).bit_length())
-        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys, self.values = np.full(1 << bits, self.FREE), np.zeros(1 << bits, np.float32)
-        slot = self._slots(keys)
-        while len(keys):
-            free = self.keys[slot] == self.FREE
-            self.keys[slot[free]] = keys[free]
-            done = self.keys[slot] == keys
-            self.values[slot[done]] = values[done]
-            keys, values, slot = keys[~done], values[~done], (slot[~done] + 1) & self.last
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The value of each key, 0 for those that the table lacks, and the places of these."""
-        slot = self._slots(keys)
-        there = self.keys[slot]
-        values = np.where(there == keys, self.values[slot], np.float32(0))
-        lacking = [np.flatnonzero((there != keys) & (there == self.FREE))]
-        left = np.flatnonzero((there != keys) & (there != self.FREE))
-        slot = slot[left]
-        while len(left):
-            slot = (slot + 1) & self.last
-            there = self.keys[slot]
-            hit, free = there == keys[left], there == self.FREE
-            values[left[hit]] = self.values[slot[hit]]
-            lacking.append(left[free])
-            left, slot = left[~hit & ~free], slot[~hit & ~free]
-        return values, np.sort(np.concatenate(lacking))
-
-
 @dataclass
 class ContextAutomaton:
     order: int

@@ -1,21 +1,19 @@
 """Log-probability of texts under an n-gram model of a corpus.
 
-The model is a weighted backoff automaton over bytes: each context of up to five
-bytes that the corpus has is a state, and a context that never saw the next byte
-fails over to its next shorter context at a cost. The state depends on the last
-five bytes alone, so the cost of each arc, with the failure arcs on the way, is
-worked out once for every gram of six bytes, see ``contexts``. No gram is too rare
-to count: the table of arcs is a Spark table and grows with the corpus. Words
-are compared in lower case with one space before each, and every text has one
-end; so white space does not change a score. All words that the corpus lacks are
-one event, as in the unigram score: they take an arc whose probability is the share
-of words that the corpus has once.
+The model is a weighted backoff automaton over bytes, see ``backoff``: each context of
+up to five bytes is a state, and a context that never saw the next byte fails over to its
+next shorter context at a cost. A text is read once from left to right, which carries the
+state along and adds up the costs. Words are compared in lower case with one space before
+each, and every text has one end; so white space does not change a score. All words that
+the corpus lacks are one event, as in the unigram score: they take an arc whose
+probability is the share of words that the corpus has once.
 
 Beside it stands a plain unigram score with add-one smoothing over words and
 ends. Counts for both are taken over the whole training corpus with Spark.
-Grams and words above a fixed share of the corpus go to every executor: there
-are at most ``1 / share`` of them, however large the corpus is. The rarer grams and
-words of each text meet their costs and counts in joins.
+Contexts and words above a fixed share of the corpus go to every executor, so their number
+is bounded however large the corpus is. No gram is too rare to count: the full model is a
+Spark table that grows with the corpus, and bytes after rarer contexts, like rarer words,
+meet their costs in joins.
 """
 
 from __future__ import annotations
@@ -26,68 +24,86 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.arrowtext import spaced_words, text_bytes, word_hashes
-from jobscope.llm.contexts import END, GramTable, gram_blocks, gram_counts, gram_probabilities, summed
+from jobscope.llm.arrowtext import in_slices, slices, spaced_words, text_bytes, word_hashes
+from jobscope.llm.backoff import BackoffAutomaton, grams_at, smoothed
+from jobscope.llm.contexts import END, gram_counts, summed
 
 ORDER = 5
-#: A gram's cost is sent to every executor if it makes up this share of all bytes.
-LEAST_GRAM_SHARE = 2e-7
+#: A context is a state if its arcs make up this share of all bytes on average, so
+#: that there are at most ``1 / share`` arcs from contexts of each length.
+LEAST_ARC_SHARE = 2e-7
 #: A word's count is sent to every executor if it makes up this share of all words.
 LEAST_WORD_SHARE = 2e-7
 #: Contexts up to this length are few in any corpus; longer ones are dealt out by their last bytes.
 SHORT = 2
 SHORT_GRAM = (1 << (8 * (SHORT + 1))) - 1
-PARTS = 1024
+#: Longer grams are worked on in groups of about this many.
+PART_GRAMS = 1 << 16
+#: Marks rows that say what a whole gram costs, beside those that are arcs.
+WHOLE = -1
+#: Bytes of text that a worker takes apart at once.
+SLICE = 1 << 21
 
 
 def _corpus_counts(batches):
     for batch in batches:
         for taught in (True, False):
-            data, starts = text_bytes(batch.column(0).filter(pc.equal(batch.column(1), taught)))
-            words, n_words = np.unique(word_hashes(data, starts)[0] if taught else np.zeros(0, np.uint64), return_counts=True)
-            grams, n_grams = gram_counts(spaced_words(data, starts, END)[0], ORDER)
-            n = np.concatenate([n_words, n_grams])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(len(n)) < len(words)),
-                    pa.array(np.concatenate([words, grams]).view(np.int64)),
-                    pa.array(n * taught),
-                    pa.array(n),
-                ],
-                names=["is_word", "key", "n", "used"],
-            )
+            words, grams = [], []
+            for part in slices(batch.column(0).filter(pc.equal(batch.column(1), taught)), SLICE):
+                data, starts = text_bytes(part)
+                if taught:
+                    words.append(np.unique(word_hashes(data, starts)[0], return_counts=True))
+                grams.append(gram_counts(spaced_words(data, starts, END)[0], ORDER))
+            for is_word, found in ((True, words), (False, grams)):
+                if found:
+                    keys, n = summed(*(np.concatenate(x) for x in zip(*found)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(n), is_word)), pa.array(keys.view(np.int64)), pa.array(n * taught)],
+                        names=["is_word", "key", "n"],
+                    )
+        pa.default_memory_pool().release_unused()
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of words (by hash) and byte grams in ``texts`` (text, taught).
+    """Occurrences of words (by hash) and byte grams in the taught rows of ``texts`` (text, taught).
 
-    ``n`` counts the taught rows and ``used`` all rows. Words are those of taught
-    rows, grams those of all.
+    Grams that only other rows have are there too, with a count of 0.
     """
-    return (
-        texts.mapInArrow(_corpus_counts, "is_word boolean, key long, n long, used long")
-        .groupBy("is_word", "key")
-        .agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
-    )
+    return texts.mapInArrow(_corpus_counts, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+
 
+def smoothed_grams(grams: DataFrame, least: float, parts: int) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """Log2-probability (``bits``) of each gram's last byte, and the arcs of frequent contexts.
 
-def arc_costs(grams: DataFrame) -> DataFrame:
-    """Log2-probability (``bits``) of each gram's last byte, from the counts ``n`` of all grams."""
+    Grams whose contexts end alike are worked on together, dealt out over ``parts``.
+    """
     short, n = _keys_and_counts(grams.groupBy(F.col("key").bitwiseAND(SHORT_GRAM).alias("key")).agg(F.sum("n").alias("n")))
-    shorter = gram_probabilities(short, n, np.full(len(short), 1 / 256), range(SHORT + 1))
+    shorter, short_arcs = smoothed(short, n, np.full(len(short), 1 / 256), range(SHORT + 1), least)
 
-    def costs(part: pa.Table) -> pa.Table:
+    def longer(part: pa.Table) -> pa.Table:
         keys = part["key"].to_numpy().view(np.uint64)
         below = shorter[np.searchsorted(short, keys & np.uint64(SHORT_GRAM))]
-        found = gram_probabilities(keys, part["n"].to_numpy(), below, range(SHORT + 1, ORDER + 1))
-        return pa.table({"key": part["key"], "used": part["used"], "bits": np.log2(found).astype(np.float32)})
+        found, arcs = smoothed(keys, part["n"].to_numpy(), below, range(SHORT + 1, ORDER + 1), least)
+        none = np.zeros(len(keys))
+        return pa.table(
+            {
+                "depth": np.concatenate([np.full(len(keys), WHOLE, np.int32), arcs["depth"]]),
+                "key": np.concatenate([keys, arcs["key"]]).view(np.int64),
+                "probability": np.concatenate([found, arcs["probability"]]),
+                "escape": np.concatenate([none, arcs["escape"]]),
+            }
+        )
 
     ending = F.shiftright("key", 8).bitwiseAND(SHORT_GRAM)
-    return (
-        grams.select("key", "n", "used", F.pmod(F.xxhash64(ending), F.lit(PARTS)).alias("part"))
+    both = (
+        grams.select("key", "n", F.pmod(F.xxhash64(ending), F.lit(parts)).alias("part"))
         .groupBy("part")
-        .applyInArrow(costs, "key long, used long, bits float")
+        .applyInArrow(longer, "depth int, key long, probability double, escape double")
+        .checkpoint()
     )
+    sent = both.where(F.col("depth") != WHOLE).toArrow()
+    arcs = {name: np.concatenate([x, sent[name].to_numpy().view(x.dtype)]) for name, x in short_arcs.items()}
+    return both.where(F.col("depth") == WHOLE).select("key", F.log2("probability").alias("bits")), arcs
 
 
 def _keys_and_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -96,27 +112,21 @@ def _keys_and_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return summed(keys, table["n"].to_numpy())
 
 
-def _token_log2(symbols: np.ndarray, arcs: GramTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _token_log2(symbols: np.ndarray, automaton: BackoffAutomaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log2-probability of each token by its bytes: what begins a row, then each word and what ends it.
 
-    Grams that ``arcs`` lacks are left out, and returned with the token of each.
+    Bytes after contexts too rare for a state are left out; their grams are returned with the token of each.
     """
     begins = np.ones(len(symbols), bool)
     begins[1:] = (symbols[:-1] == END) | (symbols[:-1] == 32)
-    bits, grams, tokens = np.zeros(np.count_nonzero(begins)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    before = 0
-    for a, window in gram_blocks(symbols, ORDER):
-        token = np.cumsum(begins[a : a + len(window)]) + (before - 1)
-        found, lacking = arcs.find(window)
-        first, before = max(before - 1, 0), int(token[-1]) + 1
-        bits[first:before] += np.bincount(token - first, found, before - first)
-        grams.append(window[lacking])
-        tokens.append(token[lacking])
-    return bits, np.concatenate(grams), np.concatenate(tokens)
+    token = np.cumsum(begins) - 1
+    bits, final = automaton.read(symbols)
+    open_ = np.flatnonzero(~final)
+    return np.bincount(token, np.where(final, bits, 0.0)), grams_at(symbols, ORDER, open_), token[open_]
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """``docs`` with the scores of each row's text, learning from the ``training`` rows.
+    """``docs``, but for the text, with the scores of each row's text, learning from the ``training`` rows.
 
     New columns (columns of these names are replaced):
 
@@ -134,15 +144,15 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     taught = F.coalesce(training, F.lit(False))
     ends = docs.where(taught).count()
     counts = corpus_counts(docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), taught.alias("taught"))).checkpoint()
-    by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.sum("used").alias("used"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
+    by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
     words = by_kind[True] if True in by_kind else {"n": 0, "distinct": 0, "once": 0}
-    n_bytes = by_kind[False]["used"] if False in by_kind else 0
+    grams = by_kind[False] if False in by_kind else {"n": 0, "distinct": 0}
     total, distinct = words["n"] + ends, words["distinct"] + (ends > 0)
 
-    costs = arc_costs(counts.where(~F.col("is_word"))).checkpoint()
-    common_gram = F.col("used") >= LEAST_GRAM_SHARE * n_bytes
-    sent = costs.where(common_gram).select("key", "bits").toArrow()
-    arcs = GramTable(sent["key"].to_numpy().view(np.uint64), sent["bits"].to_numpy())
+    costs, arcs = smoothed_grams(
+        counts.where(~F.col("is_word")), LEAST_ARC_SHARE * grams["n"], 1 + grams["distinct"] // PART_GRAMS
+    )
+    automaton = BackoffAutomaton(ORDER, **arcs)
     frequent = F.col("n") >= LEAST_WORD_SHARE * total
     common, common_n = _keys_and_counts(counts.where(F.col("is_word") & frequent))
     # One imagined new word and one imagined old one keep both shares above 0.
@@ -155,6 +165,9 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         "rare array<struct<word:long,bits:double>>, rare_grams array<struct<key:long,word:long>>"
     )
     def scored(texts: pa.Array) -> pa.Array:
+        return in_slices(scores, texts, SLICE)
+
+    def scores(texts: pa.Array) -> pa.Array:
         data, starts = text_bytes(texts)
         hashes, first = word_hashes(data, starts)
         place = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
@@ -163,7 +176,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         upto = np.concatenate([[0.0], np.cumsum(part)])
         known_upto = np.concatenate([[0], np.cumsum(known)])
         rare_first = first - known_upto[first]
-        bits, grams, token = _token_log2(spaced_words(data, starts, END)[0], arcs)
+        bits, grams, token = _token_log2(spaced_words(data, starts, END)[0], automaton)
         is_word = np.ones(len(bits), bool)
         is_word[first[:-1] + np.arange(len(texts))] = False
         is_rare = is_word.copy()
@@ -196,7 +209,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     )
     gram_bits = (
         rows.select("row_id", F.inline("rare_grams"))
-        .join(costs.where(~common_gram).select("key", "bits"), "key")
+        .join(costs, "key")
         .groupBy("row_id", "word")
         .agg(F.sum("bits").alias("bits"))
     )

@@ -127,7 +127,7 @@ def log10_by_bytes(taught, texts):
 @pytest.mark.parametrize("sent", [None, 1e-3])
 def test_rare_grams_count_in_scores(spark, documents, odd_texts, monkeypatch, sent):
     if sent:  # most grams and words then meet their counts in joins
-        monkeypatch.setattr(scoring, "LEAST_GRAM_SHARE", sent)
+        monkeypatch.setattr(scoring, "LEAST_ARC_SHARE", sent)
         monkeypatch.setattr(scoring, "LEAST_WORD_SHARE", sent)
     # Made up: a small language beside a corpus that is mostly another one.
     small = ["þetta er lítið mál sem fáir skrifa", "fáir skrifa þetta mál"]
