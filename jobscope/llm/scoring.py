@@ -47,20 +47,19 @@ SLICE = 1 << 21
 
 def _corpus_counts(batches):
     for batch in batches:
+        words, grams = [], []
         for taught in (True, False):
-            words, grams = [], []
             for part in slices(batch.column(0).filter(pc.equal(batch.column(1), taught)), SLICE):
                 data, starts = text_bytes(part)
                 if taught:
                     words.append(np.unique(word_hashes(data, starts)[0], return_counts=True))
-                grams.append(gram_counts(spaced_words(data, starts, END)[0], ORDER))
-            for is_word, found in ((True, words), (False, grams)):
-                if found:
-                    keys, n = summed(*(np.concatenate(x) for x in zip(*found)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n), is_word)), pa.array(keys.view(np.int64)), pa.array(n * taught)],
-                        names=["is_word", "key", "n"],
-                    )
+                keys, n = gram_counts(spaced_words(data, starts, END)[0], ORDER)
+                grams.append((keys, n * taught))
+        for is_word, found in ((True, words), (False, grams)):
+            keys, n = summed(*(np.concatenate(x) for x in zip(*found)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), is_word)), pa.array(keys.view(np.int64)), pa.array(n)], names=["is_word", "key", "n"]
+            )
         pa.default_memory_pool().release_unused()
 
 
@@ -162,7 +161,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
 
     @F.arrow_udf(
         "n_tokens long, n_common long, common_sum double, bits double, "
-        "rare array<struct<word:long,bits:double>>, rare_grams array<struct<key:long,word:long>>"
+        "rare array<struct<word:long,bits:float>>, rare_grams array<struct<key:long,word:long>>"
     )
     def scored(texts: pa.Array) -> pa.Array:
         return in_slices(scores, texts, SLICE)
@@ -184,7 +183,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         rare_bits = bits[is_rare]
         bits = np.where(is_rare, 0.0, bits + known_word * is_word)
         bits_upto = np.concatenate([[0.0], np.cumsum(bits)])[first + np.arange(len(first))]
-        rare = pa.StructArray.from_arrays([pa.array(hashes[~known].view(np.int64)), pa.array(rare_bits)], ["word", "bits"])
+        rare = pa.StructArray.from_arrays([pa.array(hashes[~known].view(np.int64)), pa.array(rare_bits.astype(np.float32))], ["word", "bits"])
         # Each rare gram goes with its word, if that is rare too: unknown words don't count by their bytes.
         word = pa.array(hashes[np.maximum(np.cumsum(is_word)[token] - 1, 0)].view(np.int64) if len(hashes) else np.zeros(len(token), np.int64), mask=~is_rare[token])
         gram = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), word], ["key", "word"])
@@ -211,7 +210,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         rows.select("row_id", F.inline("rare_grams"))
         .join(costs, "key")
         .groupBy("row_id", "word")
-        .agg(F.sum("bits").alias("bits"))
+        .agg(F.sum("bits").cast("float").alias("bits"))
     )
     parts = rows.select("row_id", F.inline("rare"), F.lit(True).alias("is_word")).unionByName(
         gram_bits.withColumn("is_word", F.lit(False))
