@@ -50,7 +50,11 @@ def document_personal_data(spark: SparkSession, location: str) -> DataFrame:
         (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)
     ]
     return found.select(
-        "doc_id", *counts, F.sha2(listed_spans("plain"), 256).alias("base_sha256"), listed_spans("spans").alias("spans")
+        "doc_id",
+        *counts,
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(listed_spans("plain"), 256).alias("base_sha256"),
+        listed_spans("spans").alias("spans"),
     )
 
 

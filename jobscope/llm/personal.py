@@ -18,6 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +40,36 @@ PLAIN = {
 #: What every text with such a match contains, to skip the others quickly.
 MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
-# Looser candidates, for the classifier.
+# Looser candidates, for the classifier: addresses spelled out, IPv6, card numbers with
+# unusual separators, phone numbers without a country code.
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,63}(?:\x20?(?:\.|[\[(]dot[\])])\x20?[a-z0-9-]{1,63}){1,4}",
+    "ip": (
+        r"(?i)(?<![0-9a-z.:])(?:[0-9]{1,3}(?:\x20?[\[(](?:\.|dot)[\])]\x20?[0-9]{1,3}){3}"
+        r"|(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6})(?![0-9a-z:])"
+    ),
+    "card": (
+        r"(?<![0-9A-Za-z.,/_-])(?:[0-9]{4}(?:(?:[./_\xA0–]|\x20-\x20|\x20\x20)[0-9]{4}){3}"
+        r"|3[47][0-9]{2}(?:[./_\xA0–]|\x20-\x20|\x20\x20)[0-9]{6}(?:[./_\xA0–]|\x20-\x20|\x20\x20)[0-9]{5})(?![0-9A-Za-z_-])"
+    ),
     "phone": r"(?<![0-9A-Za-z+.,-])(?:00[0-9]{1,3}[\x20-])?\(?0?[0-9]{2,4}\)?[\x20-][0-9]{3,4}[\x20-][0-9]{3,5}(?![0-9A-Za-z-])",
 }
+#: A card's form is its check digit.
 FORMS = {
     "email": r"(?i)^[a-z0-9._%+-]+\x20?[\[(]at[\])].*(?:\.|dot[\])]\x20?)[a-z]{2,}$",
+    "ip": r"(?i)^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:[^0-9]+|$)){4}$|^(?=.*[0-9])[0-9a-f]+:.*:.*:",
     "phone": r"^(?:\(0?[0-9]{2,4}\)|00|0)",
 }
 GAZETTEER = {
     "email": r"(?i)(?:com|org|net|edu|gov|de|fr|es|uk|eu|io|info)$",
+    "ip": r"(?i)^(?:(?:10|127|172|192)[^0-9a-f:]|2[0-9a-f]{3}:|fe80:|f[cd][0-9a-f]{2}:)",
+    "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^(?:00(?:1|33|34|44|49)|\(?(?:0[1-9]|212|310|415|555|617|800))",
 }
 CONTEXT = {
     "email": r"(?i)(?:e-?mail|mail|contact|kontakt|correo|courriel|write|schreib)[^\n]{0,20}$",
+    "ip": r"(?i)(?:\bip|address|adresse|dirección|host|server|servidor|serveur|gateway|login)[^\n]{0,20}$",
+    "card": r"(?i)(?:card|credit|visa|amex|karte|tarjeta|carte|payment|zahlung|pago|paiement)[^\n]{0,20}$",
     "phone": r"(?i)(?:phone|tel|call|fax|mobile|mobil|anruf|llam|appel|móvil)[^\n]{0,20}$",
 }
 VOTES = ("form", "listed", "context")
@@ -147,7 +164,7 @@ def _votes_on(text: Column, kind: str) -> Callable[[Column], Column]:
         before = F.substring(text, F.greatest(s["start"] - 29, F.lit(1)), F.least(s["start"], F.lit(30)))
         return F.struct(
             s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
-            s["value"].rlike(FORMS[kind]).alias("form"),
+            (s["value"].rlike(FORMS[kind]) if kind in FORMS else _valid(s, kind)).alias("form"),
             s["value"].rlike(GAZETTEER[kind]).alias("listed"),
             before.rlike(CONTEXT[kind]).alias("context"),
             (s["end"] - s["start"] >= 12).alias("long"),
@@ -202,7 +219,7 @@ def learn_spans(docs: DataFrame, text: str = "text") -> SpanClassifier:
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = (
         docs.select(whole.alias("text"))
-        .where(F.col("text").rlike(LOOSE["email"]) | F.col("text").rlike(LOOSE["phone"]))
+        .where(reduce(or_, [F.col("text").rlike(pattern) for pattern in LOOSE.values()]))
         .select(F.explode(let(plain_spans(F.col("text")), lambda plain: loose_spans(F.col("text"), plain))).alias("s"))
         .groupBy(*[F.col(f"s.{n}").cast("int").alias(n) for n in ("kind", *VOTES, *EVIDENCE)])
         .count()

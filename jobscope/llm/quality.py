@@ -17,20 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Phrases of page furniture, compared in lower case.
+#: Phrases of page furniture, compared in lower case: English, German, Spanish, French,
+#: Italian, Portuguese, Chinese.
 BOILERPLATE = (
-    "all rights reserved",
-    "cookie policy",
-    "enable javascript",
-    "log in to",
-    "privacy policy",
-    "share this",
-    "sign up",
-    "skip to content",
-    "subscribe to",
-    "terms of service",
-    "terms of use",
+    "all rights reserved", "cookie policy", "enable javascript", "log in to", "privacy policy", "share this",
+    "sign up", "skip to content", "subscribe to", "terms of service", "terms of use",
+    "alle rechte vorbehalten", "cookie-richtlinie", "datenschutzerklärung", "javascript aktivieren", "jetzt anmelden",
+    "newsletter abonnieren", "nutzungsbedingungen", "zum inhalt springen",
+    "activar javascript", "aviso legal", "condiciones de uso", "iniciar sesión", "ir al contenido",
+    "política de cookies", "política de privacidad", "suscríbete a", "todos los derechos reservados",
+    "activer javascript", "aller au contenu", "conditions d'utilisation", "mentions légales",
+    "politique de confidentialité", "s'abonner à", "se connecter", "tous droits réservés",
+    "condizioni d'uso", "informativa sulla privacy", "tutti i diritti riservati", "vai al contenuto",
+    "ir para o conteúdo", "política de privacidade", "termos de uso", "todos os direitos reservados",
+    "使用条款", "版权所有", "隐私政策",
 )
+#: Marks that end a sentence or lead on to the next line, in any script, and those that may close it.
+SENTENCE_END = r"[.!?…:;。！？：；｡।॥؟۔։።]"
+CLOSING = r"[\"”’»)」』）】]"
+#: Scripts that put no space between words; this many of their letters in a row are no mere label.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{12}"
 #: A line is boilerplate if such phrases make up this share of its characters.
 LEAST_BOILERPLATE = 0.25
 #: Menu entries have up to so many words on average.
@@ -93,12 +99,12 @@ def _is_menu(line: Column) -> Column:
 def _line_fails(line: Column) -> Column:
     """Whether a line with words is page furniture rather than text."""
     low = F.lower(line)
-    phrases = "|".join(BOILERPLATE)
+    phrases = rf"(?<![\p{{L}}&&[^\p{{IsHan}}]])(?:{'|'.join(BOILERPLATE)})"
     return (
         _is_menu(line)
         | (low.rlike(phrases) & (F.length(F.regexp_replace(low, phrases, "")) <= (1 - LEAST_BOILERPLATE) * F.length(low)))
         | line.rlike(r"^[^\p{L}]*$")
-        | (~line.rlike(r"[.!?…:;\"”»)]\s*$") & ~line.rlike(rf"(?:{WORD}\s+){{3}}{WORD}"))
+        | (~line.rlike(rf"(?:{SENTENCE_END}|{CLOSING})\s*$") & ~line.rlike(rf"(?:{WORD}\s+){{3}}{WORD}|{UNSPACED}"))
     )
 
 

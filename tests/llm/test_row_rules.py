@@ -62,6 +62,30 @@ def test_masks_replace_personal_data(spark):
     ]
 
 
+def test_classifier_adds_what_labelers_support(spark):
+    # Made up: addresses and numbers in unusual forms, and others that only look alike.
+    real, alike = [], []
+    for i in range(10, 40):
+        real += [
+            ("email", "Please write to ", f"anna{i} [at] example [dot] org", " soon."),
+            ("ip", "The server has address ", f"10[.]0[.]0[.]{i}", " today."),
+            ("ip", "Connect to host ", f"2001:db8::{i}:1", " today."),
+            ("card", "He paid by credit card ", "4111.1111.1111.1111", f" on day {i}."),
+            ("phone", "Call me by phone: ", f"(030) 1234 567{i}", " at night."),
+        ]
+        alike += [
+            ("Look ", f"{i} [at] 5 . {i}", " there."),
+            ("Chapter ", f"900[.]{i}[.]300[.]4", " of it."),
+            ("Part number ", f"9{i}0.1111.1111.1112", " of it."),
+            ("Rows ", f"{i} 3000 4000", " of it."),
+        ]
+    rows = [(before + value + after, f"{kind}:{len(before)}:{len(before + value)}") for kind, before, value, after in real]
+    rows += [("".join(parts), "") for parts in alike]
+    docs = spark.createDataFrame(rows, "text string, want string")
+    found = find_personal(docs, learn_spans(docs)).select("text", "want", F.size("plain").alias("n"), listed_spans("spans").alias("found"))
+    assert [tuple(r) for r in found.where("found != want OR n > 0").collect()] == []
+
+
 def test_labelers_that_agree_are_trusted():
     # The third labeler votes at random.
     counts = [((1, 1, 1), 40), ((1, 1, 0), 40), ((0, 0, 1), 45), ((0, 0, 0), 45), ((1, 0, 0), 3), ((0, 1, 1), 3)]
@@ -112,6 +136,15 @@ def test_long_lines_of_text_stay(spark):
     assert [(r["clean_text"], r["kept"]) for r in rows] == [(t, True) for t in texts]
 
 
+def test_lines_of_any_language(spark):
+    # Made-up pages: text in several scripts between footers.
+    filler = " ".join(f"word{i} and{i}" for i in range(30))
+    bodies = ["这是一个完整的句子。", "これは文です。", "यह एक वाक्य है।", "هل هذا سؤال؟", "他说「好」", "没有句号但是仍然是一行很长的文字"]
+    footers = ["Alle Rechte vorbehalten", "© 2020 Todos los derechos reservados.", "Politique de confidentialité | Mentions légales", "版权所有 2020。", "菜单"]
+    text = "\n".join([filler, *bodies, *footers])
+    assert judge_texts(spark.createDataFrame([(text,)], "text string")).first()["clean_text"].split("\n") == [filler, *bodies]
+
+
 def test_url_rules(spark):
     rules = [
         ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/e", "allow"), ("Example.ORG", "/es/", "allow"),
