@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from jobscope.llm.arrowtext import in_slices, slices, spaced_words, text_bytes, word_hashes
 from jobscope.llm.backoff import BackoffAutomaton, grams_at, smoothed
 from jobscope.llm.contexts import END, gram_counts, summed
+from jobscope.session import run_dir
 
 ORDER = 5
 #: A context is a state if its arcs make up this share of all bytes on average, so
@@ -45,6 +46,13 @@ WHOLE = -1
 SLICE = 1 << 21
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, which takes a third of a checkpoint's space."""
+    folder = run_dir(rows.sparkSession, "scores")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _corpus_counts(batches):
     for batch in batches:
         words, grams = [], []
@@ -89,19 +97,18 @@ def smoothed_grams(grams: DataFrame, least: float, parts: int) -> tuple[DataFram
                 "depth": np.concatenate([np.full(len(keys), WHOLE, np.int32), arcs["depth"]]),
                 "key": np.concatenate([keys, arcs["key"]]).view(np.int64),
                 "probability": np.concatenate([found, arcs["probability"]]),
-                "escape": np.concatenate([none, arcs["escape"]]),
+                "escape": np.concatenate([none, arcs["escape"]]).astype(np.float32),
             }
         )
 
     ending = F.shiftright("key", 8).bitwiseAND(SHORT_GRAM)
-    both = (
+    both = _stored(
         grams.select("key", "n", F.pmod(F.xxhash64(ending), F.lit(parts)).alias("part"))
         .groupBy("part")
-        .applyInArrow(longer, "depth int, key long, probability double, escape double")
-        .checkpoint()
+        .applyInArrow(longer, "depth int, key long, probability double, escape float")
     )
     sent = both.where(F.col("depth") != WHOLE).toArrow()
-    arcs = {name: np.concatenate([x, sent[name].to_numpy().view(x.dtype)]) for name, x in short_arcs.items()}
+    arcs = {name: np.concatenate([x, sent[name].to_numpy().astype(x.dtype)]) for name, x in short_arcs.items()}
     return both.where(F.col("depth") == WHOLE).select("key", F.log2("probability").alias("bits")), arcs
 
 
@@ -142,7 +149,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     taught = F.coalesce(training, F.lit(False))
     ends = docs.where(taught).count()
-    counts = corpus_counts(docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), taught.alias("taught"))).checkpoint()
+    counts = _stored(corpus_counts(docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), taught.alias("taught"))))
     by_kind = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()}
     words = by_kind[True] if True in by_kind else {"n": 0, "distinct": 0, "once": 0}
     grams = by_kind[False] if False in by_kind else {"n": 0, "distinct": 0}
@@ -200,11 +207,11 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
             ["n_tokens", "n_common", "common_sum", "bits", "rare", "rare_grams"],
         )
 
-    others = [c for c in docs.columns if c != text]
-    rows = (
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), scored(F.col(f"`{text}`")).alias("s"))
-        .select("row", "s.*", F.monotonically_increasing_id().alias("row_id"))
-        .checkpoint()
+    others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")] if len(docs.columns) > 1 else []
+    rows = _stored(
+        docs.select(*others, scored(F.col(f"`{text}`")).alias("s")).select(
+            *["row"][: len(others)], "s.*", F.monotonically_increasing_id().alias("row_id")
+        )
     )
     gram_bits = (
         rows.select("row_id", F.inline("rare_grams"))
@@ -231,7 +238,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     )
     end = float(np.log10(ends + 1))
     return rows.join(rare, "row_id", "left").select(
-        "row.*",
+        *["row.*"][: len(others)],
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

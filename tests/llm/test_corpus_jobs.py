@@ -92,6 +92,7 @@ def test_scores(documents, odd_docs, no_docs):
     assert all(r["score"] < 0 for r in found)
     assert score_texts(no_docs, F.lit(True)).count() == 0
     assert score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
+    assert score_texts(odd_docs.select("text"), F.lit(True)).columns == ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
 def log10_by_bytes(taught, texts):
