@@ -33,8 +33,7 @@ BOILERPLATE = (
     "使用条款", "版权所有", "隐私政策",
 )
 #: Marks that end a sentence or lead on to the next line, in any script, and those that may close it.
-SENTENCE_END = r"[.!?…:;。！？：；｡।॥؟۔։።]"
-CLOSING = r"[\"”’»)」』）】]"
+SENTENCE_END = ".!?…:;。！？：；｡।॥؟۔։።" + "\"”’»)」』）】"
 #: Scripts that put no space between words; this many of their letters in a row are no mere label.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{12}"
 #: A line is boilerplate if such phrases make up this share of its characters.
@@ -99,12 +98,13 @@ def _is_menu(line: Column) -> Column:
 def _line_fails(line: Column) -> Column:
     """Whether a line with words is page furniture rather than text."""
     low = F.lower(line)
-    phrases = rf"(?<![\p{{L}}&&[^\p{{IsHan}}]])(?:{'|'.join(BOILERPLATE)})"
+    last = F.substring(F.rtrim(line, F.lit(" \t\r\f\v")), -1, 1)
+    phrases = rf"(?<![a-zß-ÿ])(?:{'|'.join(BOILERPLATE)})"
     return (
         _is_menu(line)
         | (low.rlike(phrases) & (F.length(F.regexp_replace(low, phrases, "")) <= (1 - LEAST_BOILERPLATE) * F.length(low)))
         | line.rlike(r"^[^\p{L}]*$")
-        | (~line.rlike(rf"(?:{SENTENCE_END}|{CLOSING})\s*$") & ~line.rlike(rf"(?:{WORD}\s+){{3}}{WORD}|{UNSPACED}"))
+        | (~F.contains(F.lit(SENTENCE_END), last) & ~line.rlike(rf"(?:{WORD}\s+){{3}}{WORD}|{UNSPACED}"))
     )
 
 
