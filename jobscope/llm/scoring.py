@@ -47,7 +47,7 @@ SLICE = 1 << 21
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared folder, which takes a third of a checkpoint's space."""
+    """The rows as a table in the shared folder, compressed, unlike a checkpoint."""
     folder = run_dir(rows.sparkSession, "scores")
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.parquet(folder)
