@@ -22,16 +22,20 @@ from jobscope.sources.sinks import read_table_back, write_table
 
 
 def publish(
-    spark: SparkSession, path: str, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ("server",)
+    spark: SparkSession,
+    path: str,
+    tables: Mapping[str, DataFrame],
+    partition_by: Sequence[str] = ("server",),
+    laid_out: bool = False,
 ) -> dict[str, DataFrame]:
     """Store ``tables`` as the new current version below ``path`` and return them as stored.
 
     All of them become current in one step. A table is partitioned by those of the
-    ``partition_by`` columns that it has.
+    ``partition_by`` columns that it has. ``laid_out`` is as in ``write_table``.
     """
     version = uuid.uuid4().hex
     for name, rows in tables.items():
-        write_table(rows, f"{path}/{version}/{name}", [c for c in partition_by if c in rows.columns])
+        write_table(rows, f"{path}/{version}/{name}", [c for c in partition_by if c in rows.columns], laid_out=laid_out)
     entry = spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("published_at"), F.lit(version).alias("version"))
     entry.write.mode("append").parquet(f"{path}/published")
     return {name: read_table_back(spark, f"{path}/{version}/{name}", rows.schema) for name, rows in tables.items()}

@@ -21,15 +21,18 @@ def write_table(
     partition_by: Sequence[str] = ("server",),
     replace: str = "all",
     fmt: str = "parquet",
+    laid_out: bool = False,
 ) -> None:
     """Write ``df`` as a table partitioned by ``partition_by``.
 
     ``replace='all'`` replaces the whole table; ``replace='partitions'`` replaces
     only the partitions present in ``df`` and leaves the others (dynamic
     partition overwrite), which makes a rerun with the same input idempotent.
+    ``laid_out`` says that each partition's rows are in few tasks already, so they
+    are written where they are.
     """
     mode = {"all": "static", "partitions": "dynamic"}[replace]
-    writer = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = df.hint("rebalance", *partition_by) if partition_by and not laid_out else df
     (
         writer.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)

@@ -55,6 +55,31 @@ def test_trimmed_history_gives_the_same_reports_and_repeats(spark, sf001, tmp_pa
         assert same(retention.kept_history(spark, path), kept)
 
 
+def test_trimming_moves_each_row_once(spark, tmp_path):
+    def run(number, time, collected, step=0, job="a"):
+        return dict(server="s", instance_id=number, job_id=job, step_id=step, run_date=20260105, run_time=time, collected_at=collected, message="m" * 200)
+
+    old, new = datetime(2026, 1, 5), datetime(2026, 3, 2)
+    rows = [run(1, 1, old), run(2, 2, old), run(3, 2, old), run(3, 2, old), run(4, None, old), run(5, 1, new, job="b"), run(6, 0, old, job="b")]
+    history = frame(spark, "job_history", *rows)
+    latest = retention.old_latest_runs(history, retention.KEEP_FROM).persist()
+    assert latest.count() == 2
+    marked = retention.with_destination(history, latest, retention.KEEP_FROM)
+    assert {(r.instance_id, r.destination) for r in marked.collect()} == {
+        (1, "archive"), (2, "keep"), (3, "keep"), (4, "archive"), (5, "keep"), (6, "archive")
+    }
+    stored = retention.not_yet_archived(marked, history.where("instance_id = 1"))
+    assert sorted(r.instance_id for r in stored.collect()) == [2, 3, 4, 5, 6]
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(marked) and "SortMergeJoin" not in plan(marked)
+    assert plan(retention.not_yet_archived(history, history.limit(0))).count("Exchange hashpartitioning") == 1
+    # History that grows in its folder between two runs is read anew.
+    for number in (1, 2):
+        frame(spark, "job_history", run(number, number, old)).write.mode("append").parquet(str(tmp_path / "history"))
+        retention.trim_history(spark, str(tmp_path / str(number)), spark.read.parquet(str(tmp_path / "history")), retention.KEEP_FROM)
+        assert [r.instance_id for r in retention.kept_history(spark, str(tmp_path / str(number))).collect()] == [number]
+
+
 def test_nights_can_be_repeated_and_taken_as_one(spark, odd, tmp_path):
     cat = load_catalog(spark, odd)
     nights = [r.night for r in cat.job_history.select(F.to_date("collected_at").alias("night")).distinct().orderBy("night").collect()]
