@@ -268,7 +268,7 @@ def command_tokens(steps: DataFrame) -> DataFrame:
     commands = steps.where(F.col("command").isNotNull()).select("command").distinct()
     tokens = F.array_distinct(F.regexp_extract_all(F.lower("command"), F.lit(TOKEN_PATTERN), 0))
     return commands.select(
-        F.sha2("command", 256).alias("cid"), "command", tokens.alias("tokens")
+        F.unhex(F.sha2("command", 256)).alias("cid"), "command", tokens.alias("tokens")
     ).withColumn("n", F.size("tokens")).where(F.col("n") > 0)
 
 
@@ -277,29 +277,31 @@ def similar_commands(steps: DataFrame, threshold_tenths: int = 9) -> DataFrame:
 
     Exact set-similarity join with prefix filtering: tokens are ranked from
     rarest to most common; two sets with similarity >= t must share a token
-    among the first ``n - ceil(t * n) + 1`` tokens of each. Candidates come from
-    joining those short prefixes on the token, are pruned by size, and every
-    candidate is verified with exact set sizes. No pair is missed.
+    among the first ``n - ceil(t * n) + 1`` tokens of each. Commands meet at the
+    tokens of those short prefixes. Each brings hashes of all its tokens, so a pair
+    is compared where it meets, at its first shared token only. Pairs that are not
+    similar are never stored. The rest are verified with the tokens themselves.
     """
     t = threshold_tenths
     docs = command_tokens(steps)
     exploded = docs.select("cid", "n", F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = exploded.join(freq, ["token"], "inner").groupBy("cid", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_ordered")
+        F.array_sort(F.collect_list(F.struct("df", F.xxhash64("token").alias("token")))).alias("_ordered")
     )
     keep = F.col("n") - F.floor((F.col("n") * t + 9) / 10) + 1
-    prefixes = ranked.select(
-        "cid", "n", F.explode(F.slice("_ordered", 1, keep.cast("int"))).alias("_p")
-    ).select("cid", "n", F.col("_p.token").alias("token"))
-    left = prefixes.select(F.col("cid").alias("cid_a"), F.col("n").alias("n_a"), "token")
-    right = prefixes.select(F.col("cid").alias("cid_b"), F.col("n").alias("n_b"), "token")
+    ranked = ranked.select("cid", "n", F.col("_ordered.token").alias("all")).withColumn("first", F.slice("all", 1, keep.cast("int")))
+    prefixes = ranked.select("*", F.posexplode("first").alias("place", "token"))
+    left, right = (prefixes.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("cid", "n", "all", "first", "place")]) for x in "ab")
+    shared = F.size(F.array_intersect("all_a", "all_b"))
+    # What two sets can share from their first common token on.
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = lambda common: common * 10 >= (F.col("n_a") + F.col("n_b") - common) * t
     candidates = (
         left.join(right, ["token"], "inner")
-        .where(F.col("cid_a") != F.col("cid_b"))
-        .where(F.least("n_a", "n_b") * 10 >= F.greatest("n_a", "n_b") * t)
+        .where((F.col("cid_a") < F.col("cid_b")) & enough(most))
+        .where(F.when(F.array_intersect("first_a", "first_b")[0] == F.col("token"), enough(shared)))
         .select("cid_a", "cid_b")
-        .distinct()
     )
     a = docs.select(F.col("cid").alias("cid_a"), F.col("command").alias("command_a"), F.col("tokens").alias("ta"))
     b = docs.select(F.col("cid").alias("cid_b"), F.col("command").alias("command_b"), F.col("tokens").alias("tb"))
@@ -308,11 +310,14 @@ def similar_commands(steps: DataFrame, threshold_tenths: int = 9) -> DataFrame:
     return (
         candidates.join(a, ["cid_a"], "inner")
         .join(b, ["cid_b"], "inner")
-        .where(F.col("command_a") < F.col("command_b"))
         .withColumn("_inter", inter)
         .withColumn("_union", union)
         .where(F.col("_inter") * 10 >= F.col("_union") * t)
-        .select("command_a", "command_b", (F.col("_inter") / F.col("_union")).alias("jaccard"))
+        .select(
+            F.least("command_a", "command_b").alias("command_a"),
+            F.greatest("command_a", "command_b").alias("command_b"),
+            (F.col("_inter") / F.col("_union")).alias("jaccard"),
+        )
     )
 
 

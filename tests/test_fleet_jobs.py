@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobscope.operators.balancing import balanced_starts
 from jobscope.operators.changes import catalog_changes
 from jobscope.operators.sequences import failure_incidents
-from jobscope.operators.usage import command_dependencies
+from jobscope.operators.usage import command_dependencies, similar_commands
 from jobscope.plans import refresh, reports, retention, usage
 from jobscope.plans.fleet import combine_server_catalogs
 from jobscope.sources.catalog import TABLE_NAMES, Catalog, combine, load_catalog, tag_server
@@ -168,6 +168,24 @@ def test_combined_servers_equal_their_single_reports(spark, odd, tmp_path):
         assert same(combined[name], reports.in_report_order(reports.report_frames(cat))[name])
 
 
+def test_similar_commands_are_compared_where_they_meet(spark):
+    # Commands made up for the test: all share their rarest words, and few are similar.
+    shared = [f"r{n}" for n in range(3)]
+    texts = [" ".join(shared + [f"w{(n * k) % 41}" for k in range(1, 25)]) for n in range(1, 41)]
+    texts += [texts[0] + " more", texts[0].upper(), texts[5] + " one two", "x", "X", "--", None]
+    found = similar_commands(frame(spark, "job_steps", *[dict(command=c) for c in texts]))
+    sets = {c: set(re.findall(r"\w+", c.lower())) for c in texts if c}
+    want = {
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a in sets for b in sets if a < b and sets[a] and sets[b] and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])
+    }
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(want) >= 4 and set(rows) == want
+    # A pair is met once, so pairs need not be gathered to drop repeats.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [cid_a" not in plan
+
+
 def peak(runs):
     """The most jobs at work in one slot of 15 minutes, by server."""
     slots = Counter()
