@@ -81,7 +81,11 @@ def read_server_catalogs(spark: SparkSession, folder: str) -> Catalog:
 
 
 def combine_server_catalogs(spark: SparkSession, folder: str, path: str) -> dict[str, DataFrame]:
-    """Store the fleet catalog of all servers below ``folder``, and publish the three reports over it."""
+    """Store the fleet catalog of all servers below ``folder``, and publish the three reports over it.
+
+    The tables are replaced as a whole, so they are stored without a folder for each server:
+    with thousands of servers, opening and listing small files would take most of the time.
+    """
     harvest = read_server_catalogs(spark, folder)
-    stored = publish(spark, f"{path}/catalog", {name: harvest.table(name) for name in TABLE_NAMES})
-    return in_report_order(publish(spark, f"{path}/reports", report_frames(Catalog.of(**stored))))
+    stored = publish(spark, f"{path}/catalog", {name: harvest.table(name) for name in TABLE_NAMES}, partition_by=())
+    return in_report_order(publish(spark, f"{path}/reports", report_frames(Catalog.of(**stored)), partition_by=()))

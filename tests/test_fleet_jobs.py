@@ -163,6 +163,7 @@ def test_combined_servers_equal_their_single_reports(spark, odd, tmp_path):
         mine = {n: cat.table(n).where(F.col("server") == server).drop("server") for n in TABLE_NAMES if n != "principals"}
         alone.append(tag_server(Catalog.of(**mine, principals=cat.principals), server))
     combined = combine_server_catalogs(spark, str(folder), str(tmp_path / "fleet"))
+    assert not list((tmp_path / "fleet").rglob("server=*"))  # files don't grow in number with the servers
     for name, rows in reports.in_report_order(reports.report_frames(combine(alone))).items():
         assert same(combined[name], rows)
         assert same(combined[name], reports.in_report_order(reports.report_frames(cat))[name])
