@@ -75,7 +75,7 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 def document_mix(spark: SparkSession, location: str) -> DataFrame:
     """How many words of every document the training mix takes, and when."""
     return plan_mix(read(spark, location, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "positions"
+        "doc_id", "size", "source_size", "target", "taken", "positions", "starts"
     )
 
 

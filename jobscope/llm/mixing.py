@@ -5,7 +5,8 @@ trend: with trend ``b`` its density at time ``t`` (0 to 1) is ``1 + b * (2t - 1)
 The integral of that density is the source's cumulative demand for words.
 Documents of a source stand in an order given by a hash of their id. Inverting
 the demand at a document's place in that order gives its position in training,
-and a range sort by position gives the training order.
+and a range sort by position gives the training order. The words that come before
+each use in that order say where it starts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Each source's documents are summed up in so many slices of the hash, so that a
-#: large source is not ordered in one task.
+#: large source is not ordered in one task. Training is cut into as many ranges.
 SLICE_BITS = 12
 
 
@@ -75,12 +76,27 @@ def plan_mix(
     """One row per row of ``docs``: how often and when training uses it.
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    (words wanted from the source), ``positions`` (one from 0 to 1 for each use)
-    and ``taken`` (words used, repeats counted). The words taken from a source
+    (words wanted from the source), ``positions`` (one from 0 to 1 for each use),
+    ``taken`` (words used, repeats counted) and ``starts`` (for each use, the words of
+    training before it). The words taken from a source
     miss its target by half a document at most. Null text has no words; such
     documents go along with their neighbours. A null source is a source. The
     plan depends on the rows alone, so reruns agree.
     """
+    return _in_training_order(_planned_uses(docs, weights, trends, total, repeats, doc_id, text, source))
+
+
+def _planned_uses(
+    docs: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    trends: Sequence[float] = (0.5, 0.0, -0.5),
+    total: float = 1.5,
+    repeats: float = 2,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """The plan without ``starts``; ``place``, ``slice`` and ``turn`` tell its rows apart."""
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         F.xxhash64(F.lit("mix"), F.col(doc_id)).alias("draw"),
@@ -102,6 +118,7 @@ def plan_mix(
         rows.alias("r")
         .join(slices.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.slice") == F.col("s.slice")))
         .withColumn("middle", F.col("words_before") + middle)
+        .withColumn("turn", F.row_number().over(within))
         .withColumn("uses", F.ceil((F.col("target") - F.col("middle")) / F.greatest("source_size", F.lit(1))))
         .withColumn("uses", F.least(F.greatest("uses", F.lit(0)), F.floor(F.lit(repeats))).cast("int"))
         .withColumn("positions", F.transform(F.sequence(F.lit(0), F.lit(int(repeats))), lambda k: _position(k)))
@@ -109,10 +126,31 @@ def plan_mix(
             "doc_id", "r.source", "size", "source_size", "target",
             F.slice("positions", F.lit(1), F.col("uses")).alias("positions"),
             (F.col("uses") * F.col("size")).alias("taken"),
+            "place", "s.slice", "turn",
         )
     )
 
 
+def _in_training_order(plan: DataFrame) -> DataFrame:
+    """Sorts all uses by position, in ranges, and adds to each row where its uses start."""
+    # Rows without a use pass through ranges of their own, below 0.
+    part = F.coalesce(F.floor(F.col("position") * 2**SLICE_BITS), -1 - F.col("slice"))
+    uses = plan.select("*", F.explode_outer("positions").alias("position")).withColumn("part", part)
+    words = F.when(F.col("position").isNotNull(), F.col("size")).otherwise(0)
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = uses.groupBy("part").agg(F.sum(words).alias("part_size"))
+    parts = parts.select("part", F.coalesce(F.sum("part_size").over(before(Window.orderBy("part"))), F.lit(0)).alias("words_before"))
+    order = before(Window.partitionBy("part").orderBy("position", "place", "slice", "turn"))
+    start = F.col("words_before") + F.coalesce(F.sum("size").over(order), F.lit(0))
+    return (
+        uses.join(parts, "part")
+        .withColumn("start", F.when(F.col("position").isNotNull(), start))
+        .groupBy(*plan.columns)
+        .agg(F.array_sort(F.collect_list("start")).alias("starts"))
+        .drop("place", "slice", "turn")
+    )
+
+
 def _position(use: Column) -> Column:
     """The time at which the source's demand reaches this use of the document."""
     share = (use * F.col("source_size") + F.col("middle")) / F.greatest("target", F.lit(1e-9))
@@ -128,6 +166,6 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     The columns stay as they are. Rows that are equal in id and text are used alike.
     """
     key = F.xxhash64(doc_id, text).alias("key")
-    plan = plan_mix(docs.select(key, F.col(text).alias("text"), F.col(source).alias("source")), doc_id="key", **options)
+    plan = _planned_uses(docs.select(key, F.col(text).alias("text"), F.col(source).alias("source")), doc_id="key", **options)
     uses = plan.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), F.explode("positions").alias("position"))
     return docs.select(key, F.struct("*").alias("row")).join(uses, "key").orderBy("position", "key").select("row.*")

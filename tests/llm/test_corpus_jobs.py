@@ -174,6 +174,19 @@ def test_mix_meets_its_targets(documents, odd_docs, no_docs):
     assert mix_sources(docs).columns == docs.columns and mix_sources(no_docs).count() == 0
 
 
+def test_mix_says_where_each_use_starts(documents, odd_docs):
+    plan = plan_mix(documents.union(odd_docs.select(*documents.columns))).collect()
+    assert all(len(r["starts"]) == len(r["positions"]) for r in plan)
+    uses = sorted((start, r["size"], position) for r in plan for start, position in zip(r["starts"], r["positions"]))
+    words = 0
+    for start, size, _ in uses:
+        assert start == words
+        words += size
+    assert words == sum(r["taken"] for r in plan)
+    positions = [position for _, size, position in uses if size]
+    assert positions == sorted(positions)
+
+
 def test_nearest_vectors(spark, sf001):
     rows = [(r["vec_id"], r["embedding"], "clash") for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()]
     rows += [rows[0], (9001, None, ""), (9002, [0.0] * 64, ""), (9003, [float("nan")] * 64, ""), (9004, [None] * 64, ""), (9005, [1.0], ""), (None, rows[1][1], "")]
